@@ -17,7 +17,7 @@ def parse_compact_date(c: Column, lenient: bool = True) -> Column:
     """
     well_formed = c.rlike(r"^[0-9]{8}$")
     if lenient:
-        return F.when(well_formed, F.try_to_date(c, F.lit("yyyyMMdd")))
+        return F.when(well_formed, F.try_to_date(c, "yyyyMMdd"))
     return F.when(well_formed, F.to_date(c, "yyyyMMdd")).otherwise(
         F.to_date(c, "yyyyMMdd")
     )
@@ -26,7 +26,7 @@ def parse_compact_date(c: Column, lenient: bool = True) -> Column:
 def parse_iso_date(c: Column) -> Column:
     """Parse ``yyyy-MM-dd`` with two-digit month and day; NULL when invalid."""
     return F.when(
-        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, F.lit("yyyy-MM-dd"))
+        c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd")
     )
 
 

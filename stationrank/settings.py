@@ -41,12 +41,14 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, failing when the cluster names none."""
+def storage_root(spark: SparkSession) -> str:
+    """Shared folder for stored tables and stream checkpoints.
+
+    The cluster's ``spark.checkpoint.dir`` when set, else the session's
+    warehouse folder (``spark.sql.warehouse.dir``), where Spark keeps tables.
+    """
     root = checkpoint_root(spark)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a shared folder for checkpoints and tables"
-        )
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

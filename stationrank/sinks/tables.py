@@ -59,8 +59,6 @@ class TableStore:
             f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet{parts} "
             f"LOCATION '{self.path(name)}'"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(self.qualified(name))
 
     def replace(
         self, df: DataFrame, name: str, partition_by: Sequence[str] = ()
