@@ -7,9 +7,11 @@ read back.  Parameters default to the values the project's reports use.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stationrank.plans import heat, ingest, pipeline
+from stationrank.plans import audits, heat, history, ingest, mapping_reports, pipeline, requests
 from stationrank.plans.landed import Landed, job_store
 from stationrank.sources.gazetteer import parse_places
 from stationrank.sources.observations import observation_rows
@@ -100,3 +102,215 @@ def heat_rank_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     return pipeline.run_heat_rank(
         store, land.place_lines, land.station_lines, land.observation_lines, YEARS_2, heat.DEFAULT_AS_OF
     )
+
+
+# --- lazily planned inputs for the analyses -------------------------------------------
+
+@dataclass
+class Inputs:
+    cities: DataFrame
+    stations: DataFrame
+    city_stations: DataFrame
+    readings: DataFrame
+    baseline: DataFrame
+
+
+def _inputs(spark: SparkSession, folder: str, years=YEARS_2) -> Inputs:
+    land = Landed(spark, folder)
+    cities = ingest.cities_from_lines(land.place_lines)
+    stations = ingest.stations_from_lines(land.station_lines)
+    mapping = ingest.map_city_stations(stations, cities)
+    readings = ingest.readings_from_lines(land.observation_lines, mapping, years)
+    return Inputs(cities, stations, mapping, readings, heat.daily_baseline(readings))
+
+
+def _observations(spark: SparkSession, folder: str) -> DataFrame:
+    return observation_rows(Landed(spark, folder).observation_lines)
+
+
+# --- observation audits ---------------------------------------------------------------
+
+def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_readings(_observations(spark, folder))
+
+
+def late_arrival_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_arrival_stats(_observations(spark, folder))
+
+
+def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.file_load_audit(Landed(spark, folder).observation_lines)
+
+
+def element_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.element_daily_counts(_observations(spark, folder))
+
+
+def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.station_year_coverage(_observations(spark, folder))
+
+
+def unknown_station_lines(spark: SparkSession, folder: str) -> DataFrame:
+    stations = ingest.stations_from_lines(Landed(spark, folder).station_lines)
+    return audits.unknown_station_lines(_observations(spark, folder), stations)
+
+
+def suspect_values(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.suspect_values(_observations(spark, folder))
+
+
+# --- mapping reports ------------------------------------------------------------------
+
+def _pairs_inputs(spark: SparkSession, folder: str):
+    land = Landed(spark, folder)
+    cities = ingest.cities_from_lines(land.place_lines)
+    stations = ingest.stations_from_lines(land.station_lines)
+    return cities, stations, ingest.station_town_pairs(stations, cities)
+
+
+def box_join_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return _pairs_inputs(spark, folder)[2]
+
+
+def ambiguous_stations(spark: SparkSession, folder: str) -> DataFrame:
+    cities, stations, pairs = _pairs_inputs(spark, folder)
+    return mapping_reports.ambiguous_stations(pairs, ingest.map_city_stations(stations, cities))
+
+
+def unmatched_region_stations(spark: SparkSession, folder: str) -> DataFrame:
+    _, stations, pairs = _pairs_inputs(spark, folder)
+    return mapping_reports.unmatched_region_stations(stations, pairs)
+
+
+def towns_without_stations(spark: SparkSession, folder: str) -> DataFrame:
+    cities, _, pairs = _pairs_inputs(spark, folder)
+    return mapping_reports.towns_without_stations(cities, pairs)
+
+
+def radius_city_stations(spark: SparkSession, folder: str) -> DataFrame:
+    cities, stations, _ = _pairs_inputs(spark, folder)
+    return mapping_reports.radius_city_stations(stations, cities)
+
+
+def box_vs_radius_diff(spark: SparkSession, folder: str) -> DataFrame:
+    cities, stations, _ = _pairs_inputs(spark, folder)
+    return mapping_reports.box_vs_radius_diff(
+        ingest.map_city_stations(stations, cities),
+        mapping_reports.radius_city_stations(stations, cities),
+    )
+
+
+def shared_town_names(spark: SparkSession, folder: str) -> DataFrame:
+    return mapping_reports.shared_town_names(ingest.cities_from_lines(Landed(spark, folder).place_lines))
+
+
+def nearest_station_distance(spark: SparkSession, folder: str) -> DataFrame:
+    cities, stations, _ = _pairs_inputs(spark, folder)
+    return mapping_reports.nearest_station_distance(ingest.map_city_stations(stations, cities))
+
+
+# --- daily medians and hot days -------------------------------------------------------
+
+def hot_city_days(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return heat.hot_days(i.readings, i.city_stations, i.baseline, heat.DEFAULT_AS_OF)
+
+
+def city_daily_median(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, YEARS_3)
+    return heat.city_daily(i.readings, i.city_stations)
+
+
+def city_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, YEARS_3)
+    return heat.city_daily_mean(i.readings, i.city_stations)
+
+
+def baseline_with_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return heat.baseline_with_counts(_inputs(spark, folder, YEARS_3).readings)
+
+
+def town_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return heat.town_coverage(i.readings, i.city_stations, heat.DEFAULT_AS_OF)
+
+
+def city_rank_by_place(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return heat.city_rank(
+        i.readings, i.city_stations, i.baseline, heat.DEFAULT_AS_OF, key=("name", "lat", "lon")
+    )
+
+
+def hotness_margin_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return heat.hotness_margin_sweep(i.readings, i.city_stations, i.baseline)
+
+
+def longest_hot_streak(spark: SparkSession, folder: str) -> DataFrame:
+    return heat.longest_hot_streak(hot_city_days(spark, folder))
+
+
+def national_baseline_all_stations(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landed(spark, folder)
+    stations = ingest.stations_from_lines(land.station_lines)
+    return heat.national_baseline(_observations(spark, folder), stations)
+
+
+# --- rankings over many dates ---------------------------------------------------------
+
+def _history(spark: SparkSession, folder: str, dates) -> DataFrame:
+    i = _inputs(spark, folder, YEARS_3)
+    return history.ranks_for_dates(spark, i.readings, i.city_stations, i.baseline, dates)
+
+
+def city_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Town ranking at each month end of 2019-12 to 2021-12, stored partitioned by as_of."""
+    store = job_store(spark, "city_rank_monthly")
+    ranks = _history(spark, folder, history.month_ends("2019-12-31", "2021-12-31"))
+    return store.replace_partitions(ranks, "city_rank", ["as_of"]).select(
+        "as_of", "name", "hotness", "percentile", "percentile_id"
+    )
+
+
+def city_rank_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Town ranking for every day of 2020 and 2021, stored partitioned by as_of."""
+    store = job_store(spark, "city_rank_daily_backfill")
+    ranks = _history(spark, folder, history.every_day("2020-01-01", "2021-12-31"))
+    return store.replace_partitions(ranks, "city_rank", ["as_of"]).select(
+        "as_of", "name", "hotness", "percentile", "percentile_id"
+    )
+
+
+def decile_movers(spark: SparkSession, folder: str) -> DataFrame:
+    dates = [heat.as_date("2020-12-31"), heat.as_date("2021-03-31")]
+    return history.decile_movers(_history(spark, folder, dates), dates[0], dates[1])
+
+
+def top_hot_towns(spark: SparkSession, folder: str) -> DataFrame:
+    ranks = _history(spark, folder, history.month_ends("2019-12-31", "2021-12-31"))
+    return history.top_hot_towns(ranks)
+
+
+# --- user lookups ---------------------------------------------------------------------
+
+def validate_rank_requests(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landed(spark, folder)
+    cities = ingest.cities_from_lines(land.place_lines)
+    return requests.validate_requests(land.rank_requests, cities).select(
+        "request_id", "as_of_date", "city_key", "status"
+    )
+
+
+def request_demand(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landed(spark, folder)
+    cities = ingest.cities_from_lines(land.place_lines)
+    return requests.request_demand(requests.validate_requests(land.rank_requests, cities))
+
+
+def city_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landed(spark, folder)
+    i = _inputs(spark, folder, YEARS_3)
+    flags = history.daily_flags(i.readings, i.city_stations, i.baseline)
+    ranks = requests.lookup_ranks(land.rank_requests, flags)
+    return requests.answer_lookups(land.rank_requests, ranks)

@@ -110,3 +110,110 @@ def city_rank(
 
 def as_of_column(as_of: str | dt.date) -> Column:
     return F.lit(as_date(as_of))
+
+
+def city_daily_mean(readings: DataFrame, city_stations: DataFrame, key: Sequence[str] = ("name",)) -> DataFrame:
+    """``obs_date, *key, city_mean``: arithmetic mean of each town-day's non-null readings."""
+    return (
+        with_town(readings, city_stations, key)
+        .groupBy("obs_date", *key)
+        .agg(F.avg("reading").alias("city_mean"))
+    )
+
+
+def baseline_with_counts(readings: DataFrame) -> DataFrame:
+    """Daily national median with the readings, stations and NULL readings behind it."""
+    has_value = F.col("reading").isNotNull()
+    return readings.groupBy("obs_date").agg(
+        exact_median("reading").alias("baseline_median"),
+        F.count("reading").alias("n_readings"),
+        F.count_distinct(F.when(has_value, F.col("station_id"))).alias("n_stations"),
+        F.count(F.when(~has_value, True)).alias("n_null"),
+    )
+
+
+def town_coverage(
+    readings: DataFrame, city_stations: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Per town name: days with a value, stations with a reading row, and reading rows in the window."""
+    rows = with_town(trailing_window(readings, as_of), city_stations)
+    return rows.groupBy("name").agg(
+        F.count_distinct(F.when(F.col("reading").isNotNull(), F.col("obs_date"))).alias("days"),
+        F.count_distinct("station_id").alias("stations"),
+        F.count(F.lit(1)).alias("readings"),
+    )
+
+
+def hotness_margin_sweep(
+    readings: DataFrame,
+    city_stations: DataFrame,
+    baseline: DataFrame,
+    margins: Sequence[int] = (0, 10, 20, 30, 40, 50),
+    as_of: str | dt.date = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Hotness and decile per margin, from one pass over the town-day medians."""
+    daily = city_daily(trailing_window(readings, as_of), city_stations).join(baseline, "obs_date")
+    per_margin = daily.select(
+        "obs_date", "name", "city_median", "baseline_median",
+        F.explode(F.array(*[F.lit(int(m)) for m in margins])).alias("margin"),
+    )
+    flags = per_margin.withColumn(
+        "hot", (F.col("city_median") >= F.col("baseline_median") + F.col("margin")).cast("int")
+    )
+    scores = hotness(flags, ["name"], extra=["margin"])
+    return rank_deciles(scores, partition=["margin"]).select(
+        "margin", "name", "hotness", "percentile_id"
+    )
+
+
+def longest_hot_streak(hot_city_days: DataFrame) -> DataFrame:
+    """Per town name, the longest run of calendar-consecutive hot days and where it starts.
+
+    Gaps and islands: among hot days, ``obs_date - row_number`` is constant
+    within a run.  Each window partition is one town's hot days in the window.
+    """
+    from pyspark.sql import Window
+
+    hot = hot_city_days.where(F.col("hot") == 1).select("name", "obs_date")
+    order = Window.partitionBy("name").orderBy("obs_date")
+    runs = (
+        hot.withColumn("_run", F.date_sub(F.col("obs_date"), F.row_number().over(order)))
+        .groupBy("name", "_run")
+        .agg(F.count(F.lit(1)).alias("length"), F.min("obs_date").alias("start"))
+    )
+    best = runs.groupBy("name").agg(
+        F.max(F.struct(F.col("length"), F.date_diff(F.lit(dt.date(9999, 12, 31)), F.col("start")).alias("_neg"))).alias("_best")
+    )
+    best = best.select(
+        "name",
+        F.col("_best.length").cast("int").alias("longest"),
+        F.date_sub(F.lit(dt.date(9999, 12, 31)), F.col("_best._neg")).alias("streak_start"),
+    )
+    names = hot_city_days.select("name").distinct()
+    return names.join(best, names["name"].eqNullSafe(best["name"]), "left").select(
+        names["name"],
+        F.coalesce(best["longest"], F.lit(0)).alias("longest"),
+        best["streak_start"],
+    )
+
+
+def national_baseline(
+    observations: DataFrame,
+    stations: DataFrame,
+    element: str = "TMAX",
+    country: str = "GM",
+    box: tuple[float, float, float, float] = (47.3, 55.0, 5.9, 15.0),
+) -> DataFrame:
+    """Daily median of one element over every station of the region's country, mapped or not.
+
+    A station qualifies when its id starts with ``country`` and any listing of
+    it lies in ``box`` (lat_min, lat_max, lon_min, lon_max).
+    """
+    lat_min, lat_max, lon_min, lon_max = box
+    inside = stations.where(
+        F.col("latitude").between(lat_min, lat_max) & F.col("longitude").between(lon_min, lon_max)
+    ).select("station_id")
+    rows = observations.where(
+        (F.col("element") == F.lit(element)) & F.col("station_id").startswith(country)
+    ).join(inside, "station_id", "left_semi")
+    return rows.groupBy("obs_date").agg(exact_median("value").alias("baseline_median"))
