@@ -7,11 +7,27 @@ read back.  Parameters default to the values the project's reports use.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stationrank.plans import audits, heat, history, ingest, mapping_reports, pipeline, requests
+from pyspark.sql import functions as F
+
+from stationrank.plans import (
+    approx,
+    audits,
+    heat,
+    history,
+    incremental,
+    ingest,
+    loads,
+    mapping_reports,
+    pipeline,
+    requests,
+    transform,
+)
+from stationrank.sinks import jdbc
+from stationrank.sinks.tables import dated_name
 from stationrank.plans.landed import Landed, job_store
 from stationrank.sources.gazetteer import parse_places
 from stationrank.sources.observations import observation_rows
@@ -314,3 +330,140 @@ def city_lookup(spark: SparkSession, folder: str) -> DataFrame:
     flags = history.daily_flags(i.readings, i.city_stations, i.baseline)
     ranks = requests.lookup_ranks(land.rank_requests, flags)
     return requests.answer_lookups(land.rank_requests, ranks)
+
+
+# --- generic loads and sinks ----------------------------------------------------------
+
+def load_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipalities of level 6 from the gazetteer, replacing whatever the target held."""
+    store = job_store(spark, "load_replace")
+    places = parse_places(Landed(spark, folder).place_lines)
+    store.replace(places.select("loc_id", "name").limit(0), "target")
+    return loads.load_replace(
+        store, places, "target", [("typ", "Gemeinde"), ("level", 6)], ["loc_id", "name", "plz"]
+    )
+
+
+def load_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Texan stations appended twice into a table that starts missing."""
+    store = job_store(spark, f"load_append_{uuid.uuid4().hex[:12]}")
+    stations = parse_stations_fields(Landed(spark, folder).station_lines)
+    for _ in range(2):
+        loads.load_append(
+            store, stations, "target", [("state", "TX")], ["station_id", "latitude", "longitude"]
+        )
+    return store.read("target")
+
+
+def load_typed_empty(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings of a year without lines: an empty, typed readings table."""
+    land, store = _prepared_store(spark, folder, "load_typed_empty", upto="mapping")
+    pipeline.store_readings(store, land.observation_lines, [2018])
+    return store.read("readings").where(F.col("year") == 2018).select("station_id", "obs_date", "reading")
+
+
+def export_rank_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
+    """The ranking written to ``RANKS.CITY_RANK`` over JDBC and read back.
+
+    Without ``url`` the target is an in-memory embedded database that only this
+    process sees.
+    """
+    ranked = city_rank(spark, folder)
+    url = url or f"jdbc:derby:memory:stationrank_{uuid.uuid4().hex[:12]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    jdbc.write_jdbc(ranked, url, "CITY_RANK", schema="RANKS", mode="overwrite", properties=props)
+    return jdbc.read_jdbc(spark, url, "CITY_RANK", schema="RANKS", properties=props)
+
+
+def materialize_result_modes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking stored once as a dated table: a second store keeps it, a strict one fails."""
+    _, store = _prepared_store(spark, folder, "materialize_result_modes")
+    name = dated_name("city_rank", heat.DEFAULT_AS_OF)
+    store.drop(name)
+    ranked = heat.city_rank(store.read("readings"), store.read("city_stations"), store.read("baseline"))
+    store.materialize(ranked, name, "ignore")
+    store.materialize(ranked.limit(0), name, "ignore")
+    try:
+        store.materialize(ranked, name, "errorifexists")
+    except Exception as err:
+        if "already exists" not in str(err).lower() and "TABLE_OR_VIEW_ALREADY_EXISTS" not in str(err):
+            raise
+    else:
+        raise RuntimeError(f"storing over {name} in errorifexists mode did not fail")
+    return store.read(name)
+
+
+HOTNESS_SQL = """
+CREATE OR REPLACE TEMP VIEW window_readings AS
+  SELECT * FROM readings WHERE obs_date BETWEEN add_months(:as_of, -12) AND :as_of;
+CREATE OR REPLACE TEMP VIEW town_days AS
+  SELECT r.obs_date, cs.name, median(r.reading) AS city_median
+  FROM window_readings r JOIN city_stations cs ON r.station_id = cs.station_id
+  GROUP BY r.obs_date, cs.name;
+SELECT t.name, CAST(SUM(CAST(t.city_median >= b.baseline_median + 30 AS INT)) AS BIGINT) AS hotness
+  FROM town_days t JOIN baseline b ON t.obs_date = b.obs_date
+  GROUP BY t.name;
+DROP VIEW IF EXISTS town_days;
+DROP VIEW IF EXISTS window_readings
+"""
+
+
+def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotness per town computed by a SQL script over the stored tables."""
+    _, store = _prepared_store(spark, folder, "sql_transform")
+    tables = {n: store.read(n) for n in ("readings", "city_stations", "baseline")}
+    return transform.run_sql(spark, HOTNESS_SQL, tables, {"as_of": heat.as_date(heat.DEFAULT_AS_OF)})
+
+
+# --- incremental maintenance ----------------------------------------------------------
+
+LANDING_BATCH_ENDS = ("2020-01-01", "2021-01-01")
+
+
+def latest_observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current value per station, day and element, merged in landing batches (last one replayed)."""
+    store = job_store(spark, f"latest_observation_upsert_{uuid.uuid4().hex[:12]}")
+    lines = Landed(spark, folder).observation_lines
+    bounds = [None, *[heat.as_date(d) for d in LANDING_BATCH_ENDS], None]
+    batches = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("landed_at") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("landed_at") < F.lit(hi))
+        batches.append(observation_rows(lines.where(cond)))
+    for batch in [*batches, batches[-1]]:
+        incremental.merge_latest(store, "latest", batch)
+    return incremental.current_values(store, "latest")
+
+
+def baseline_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline built from the 2020 lines landed by the new year, then updated after 2021 and late lines."""
+    land, store = _prepared_store(spark, folder, f"baseline_incremental_{uuid.uuid4().hex[:12]}", upto="mapping")
+    first_cut = land.observation_lines.where(F.col("landed_at") < F.lit(heat.as_date("2021-01-01")))
+    pipeline.store_readings(store, first_cut, [2020])
+    incremental.build_baseline_table(store, "baseline_days", store.read("readings"))
+    pipeline.store_readings(store, land.observation_lines, YEARS_2)
+    readings = store.read("readings").where(F.col("year").isin(list(YEARS_2)))
+    return incremental.update_baseline_table(store, "baseline_days", readings)
+
+
+# --- approximate variants -------------------------------------------------------------
+
+def approx_daily_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_daily_baseline(_inputs(spark, folder).readings)
+
+
+def approx_city_daily_median(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder, YEARS_3)
+    return approx.approx_city_daily_median(i.readings, i.city_stations)
+
+
+def approx_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_reporting_stations(_observations(spark, folder))
+
+
+def approx_city_rank(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return approx.approx_city_rank(i.readings, i.city_stations)

@@ -17,7 +17,7 @@ def available() -> list[str]:
     """Names of the jobs that have a reference query."""
     folder = resources.files("stationrank.plans").joinpath("sql")
     return sorted(
-        p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and p.name != "parsed_inputs.sql"
+        p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("parsed_inputs")
     )
 
 

@@ -80,10 +80,16 @@ class TableStore:
         others = [c for c in df.columns if c not in partition_by]
         ordered = df.select(*others, *partition_by)
         self.create(name, ordered.schema, partition_by)
-        (
-            ordered.write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(self.qualified(name), overwrite=True)
-        )
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key, None)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            ordered.write.insertInto(self.qualified(name), overwrite=True)
+        finally:
+            if previous is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, previous)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
