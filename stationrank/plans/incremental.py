@@ -31,7 +31,7 @@ LATEST_ORDER = ("landed_at", "file_name", "line_no")
 LATEST_COLUMNS = ("station_id", "obs_date", "element", "value", "q_flag", "landed_at")
 
 
-def _cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{storage_root(spark)}/_checkpoints")
@@ -51,7 +51,7 @@ def merge_latest(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
         )
         rows = kept.unionByName(rows)
     merged = latest_per_key(rows, list(LATEST_KEY) + ["year"], list(LATEST_ORDER))
-    merged = _cut_lineage(merged)
+    merged = cut_lineage(merged)
     store.replace_partitions(merged, table, ["year"])
     return current_values(store, table)
 
@@ -93,8 +93,8 @@ def update_baseline_table(store: TableStore, table: str, readings: DataFrame) ->
         | (F.col("_f") != F.col("fingerprint"))
     ).select("obs_date", "n_rows", "fingerprint")
     gone = old.join(now, "obs_date", "left_anti").select("obs_date")
-    changed = _cut_lineage(changed)
-    affected = _cut_lineage(changed.select("obs_date").unionByName(gone))
+    changed = cut_lineage(changed)
+    affected = cut_lineage(changed.select("obs_date").unionByName(gone))
     if affected.isEmpty():
         return baseline_rows(store, table)
     fresh = (
@@ -110,10 +110,38 @@ def update_baseline_table(store: TableStore, table: str, readings: DataFrame) ->
         .join(F.broadcast(affected), "obs_date", "left_anti")
         .select("obs_date", "baseline_median", "n_rows", "fingerprint", "month")
     )
-    rows = _cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
+    rows = cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
     store.replace_partitions(rows, table, ["month"])
     return baseline_rows(store, table)
 
 
 def baseline_rows(store: TableStore, table: str) -> DataFrame:
     return store.read(table).select("obs_date", "baseline_median")
+
+
+def recompute_days(store: TableStore, table: str, readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Recompute the medians of ``days`` from ``readings`` and replace them; other days keep their rows.
+
+    ``days`` holds one ``obs_date`` per row, at most one row per calendar day.
+    """
+    days = cut_lineage(days.select("obs_date").distinct())
+    touched = readings.join(F.broadcast(days), "obs_date", "left_semi")
+    fresh = (
+        touched.groupBy("obs_date")
+        .agg(exact_median("reading").alias("baseline_median"))
+        .join(day_fingerprints(touched), "obs_date")
+        .withColumn("month", F.date_format("obs_date", "yyyy-MM"))
+    )
+    if not store.exists(table):
+        store.replace_partitions(cut_lineage(fresh), table, ["month"])
+        return baseline_rows(store, table)
+    months = days.select(F.date_format("obs_date", "yyyy-MM").alias("month")).distinct()
+    untouched = (
+        store.read(table)
+        .join(F.broadcast(months), "month", "left_semi")
+        .join(F.broadcast(days), "obs_date", "left_anti")
+        .select("obs_date", "baseline_median", "n_rows", "fingerprint", "month")
+    )
+    rows = cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
+    store.replace_partitions(rows, table, ["month"])
+    return baseline_rows(store, table)

@@ -45,6 +45,9 @@ class TableStore:
         return self.spark.catalog.tableExists(self.qualified(name))
 
     def read(self, name: str) -> DataFrame:
+        """The table as stored now; the file listing is refreshed, since other sessions
+        (such as a stream's micro-batches) may have written to it."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def create(
