@@ -26,6 +26,7 @@ from stationrank.plans import (
     requests,
     transform,
 )
+from stationrank.operators.sizing import broadcast_if_small
 from stationrank.sinks import jdbc
 from stationrank.sinks.tables import dated_name
 from stationrank.plans.landed import Landed, job_store
@@ -135,7 +136,7 @@ def _inputs(spark: SparkSession, folder: str, years=YEARS_2) -> Inputs:
     land = Landed(spark, folder)
     cities = ingest.cities_from_lines(land.place_lines)
     stations = ingest.stations_from_lines(land.station_lines)
-    mapping = ingest.map_city_stations(stations, cities)
+    mapping = broadcast_if_small(ingest.map_city_stations(stations, cities))
     readings = ingest.readings_from_lines(land.observation_lines, mapping, years)
     return Inputs(cities, stations, mapping, readings, heat.daily_baseline(readings))
 

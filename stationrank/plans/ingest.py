@@ -88,7 +88,8 @@ def readings_from_lines(
         F.col("element") == F.lit(element)
     )
     mapped = kept.join(city_stations.select("station_id"), "station_id", "left_semi")
-    return one_per_landing(mapped).select(
+    landed = one_per_landing(mapped.select("file_name", "line_no", "station_id", "obs_date", "value"))
+    return landed.select(
         "station_id",
         "obs_date",
         F.col("value").alias("reading"),
@@ -96,6 +97,42 @@ def readings_from_lines(
     )
 
 
+def readings_and_rejects(
+    observation_lines: DataFrame, station_ids: DataFrame, year: int, element: str = TMAX_ELEMENT
+) -> DataFrame:
+    """One parse of a year's lines, keeping mapped readings of ``element`` and rejected lines.
+
+    ``station_ids`` holds the mapped station ids (one row each).  The result
+    feeds both ``readings_of`` and ``rejects_of``.
+    """
+    lines = observation_lines_of_years(observation_lines, [year])
+    mapped = station_ids.select("station_id", F.lit(True).alias("_mapped"))
+    classified = classify_observation_lines(lines).join(mapped, "station_id", "left")
+    wanted = F.col("reason").isNotNull() | (
+        (F.col("element") == F.lit(element)) & F.col("_mapped").isNotNull()
+    )
+    return classified.where(wanted).select(
+        "file_name", "line_no", "line", "station_id", "obs_date", "value", "reason"
+    )
+
+
+def readings_of(tagged: DataFrame) -> DataFrame:
+    """``station_id, obs_date, reading`` of the loadable rows, one per landed line."""
+    rows = tagged.where(F.col("reason").isNull()).select(
+        "file_name", "line_no", "station_id", "obs_date", "value"
+    )
+    return one_per_landing(rows).select(
+        "station_id", "obs_date", F.col("value").alias("reading")
+    )
+
+
+def rejects_of(tagged: DataFrame) -> DataFrame:
+    """``file_name, line_no, reason, line`` of the rejected lines, one per landed line."""
+    return one_per_landing(
+        tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    )
+
+
 def rejected_observation_lines(
     observation_lines: DataFrame, years: Iterable[int] | None = None
 ) -> DataFrame:

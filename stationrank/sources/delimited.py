@@ -29,9 +29,25 @@ def split_lines(lines: DataFrame, sep: str, keep: Sequence[str] = ()) -> DataFra
     )
 
 
-def typed_field(index: int, spark_type: str, null_tokens: tuple[str, ...] = ("",)) -> Column:
-    """Field ``index`` converted to ``spark_type``; bad numbers become NULL."""
-    raw = na_to_null(F.get(F.col(FIELDS_COLUMN), index), null_tokens)
+def split_once(lines: DataFrame, sep: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The raw text fields of each line as columns, split exactly once per line.
+
+    Filters on parsed values would otherwise be pushed below the parsing
+    projection and re-split the line for every predicate.  A generator is a
+    boundary that predicates on its output cannot cross, so the fields are
+    emitted by ``inline`` over a one-element array of the split result.
+    """
+    split = lines.select(*keep, "line", F.split(F.col("line"), re.escape(sep), -1).alias(FIELDS_COLUMN))
+    row = F.struct(
+        F.size(F.col(FIELDS_COLUMN)).alias(COUNT_COLUMN),
+        *[F.get(F.col(FIELDS_COLUMN), i).alias(n) for i, n in enumerate(names)],
+    )
+    return split.select(*keep, "line", F.inline(F.array(row)))
+
+
+def typed_text(text: Column, spark_type: str, null_tokens: tuple[str, ...] = ("",)) -> Column:
+    """A text field converted to ``spark_type``; bad numbers become NULL."""
+    raw = na_to_null(text, null_tokens)
     if spark_type in ("double", "float"):
         return to_double(raw).cast(spark_type)
     if spark_type in ("bigint", "long"):
@@ -56,11 +72,11 @@ def parse_delimited(
     the rest stay strings exactly as written, with ``null_tokens`` as NULL.
     """
     types = dict(types or {})
-    split = split_lines(lines, sep, keep)
-    return split.where(F.col(COUNT_COLUMN) <= len(columns)).select(
+    raw = split_once(lines, sep, [f"_f{i}" for i in range(len(columns))], keep)
+    return raw.where(F.col(COUNT_COLUMN) <= len(columns)).select(
         *keep,
         *[
-            typed_field(i, types.get(c, "string"), null_tokens).alias(c)
+            typed_text(F.col(f"_f{i}"), types.get(c, "string"), null_tokens).alias(c)
             for i, c in enumerate(columns)
         ],
     )

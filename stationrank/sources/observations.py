@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stationrank.functions.dates import parse_compact_date
 from stationrank.functions.text import na_to_null, to_double
-from stationrank.sources.delimited import COUNT_COLUMN, FIELDS_COLUMN, split_lines
+from stationrank.sources.delimited import COUNT_COLUMN, split_once
 from stationrank.sources.schemas import OBSERVATION_FIELDS, OBSERVATION_NULL_TOKENS
 
 MAX_FIELDS = len(OBSERVATION_FIELDS)
@@ -34,27 +34,27 @@ def classify_observation_lines(lines: DataFrame) -> DataFrame:
     deduplicate the smaller result.
     """
     keep = [c for c in ("file_name", "line_no", "landed_at") if c in lines.columns]
-    split = split_lines(lines, ",", keep)
+    raw = split_once(lines, ",", OBSERVATION_FIELDS, keep)
 
-    def field(i: int):
-        return na_to_null(F.get(F.col(FIELDS_COLUMN), i), OBSERVATION_NULL_TOKENS)
+    def field(name: str):
+        return na_to_null(F.col(name), OBSERVATION_NULL_TOKENS)
 
-    obs_date = parse_compact_date(field(1))
+    obs_date = parse_compact_date(field("date_text"))
     reason = (
         F.when(F.col(COUNT_COLUMN) > MAX_FIELDS, F.lit(TOO_MANY_FIELDS))
         .when(obs_date.isNull(), F.lit(BAD_DATE))
     )
-    return split.select(
+    return raw.select(
         *keep,
         "line",
-        field(0).alias("station_id"),
+        field("station_id").alias("station_id"),
         obs_date.alias("obs_date"),
-        field(2).alias("element"),
-        to_double(field(3)).alias("value"),
-        field(4).alias("m_flag"),
-        field(5).alias("q_flag"),
-        field(6).alias("s_flag"),
-        field(7).alias("obs_time"),
+        field("element").alias("element"),
+        to_double(field("data_text")).alias("value"),
+        field("m_flag").alias("m_flag"),
+        field("q_flag").alias("q_flag"),
+        field("s_flag").alias("s_flag"),
+        field("obs_time").alias("obs_time"),
         reason.alias("reason"),
     )
 
@@ -65,8 +65,14 @@ def loadable(classified: DataFrame) -> DataFrame:
 
 
 def one_per_landing(df: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)``: a line recorded twice counts once."""
-    return df.dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)``: a line recorded twice counts once.
+
+    Rows equal in ``(file_name, line_no)`` are full copies of one landed line,
+    so every column derived from it is equal too and a plain ``distinct``
+    removes them.  It plans as a hash aggregate with map-side combining,
+    where a keyed first-row pick would sort.
+    """
+    return df.distinct()
 
 
 def observation_rows(lines: DataFrame) -> DataFrame:
@@ -74,13 +80,13 @@ def observation_rows(lines: DataFrame) -> DataFrame:
     rows = loadable(classify_observation_lines(lines)).withColumn(
         "year", F.year("obs_date")
     )
-    return one_per_landing(rows).select(*[c for c in OBSERVATION_COLUMNS if c in rows.columns])
+    return one_per_landing(rows.select(*[c for c in OBSERVATION_COLUMNS if c in rows.columns]))
 
 
 def element_rows(lines: DataFrame, element: str) -> DataFrame:
     """Loadable rows of one element (exact match), deduplicated after filtering."""
     rows = loadable(classify_observation_lines(lines)).where(F.col("element") == F.lit(element))
-    return one_per_landing(rows)
+    return one_per_landing(rows.drop("line", "reason"))
 
 
 def year_files(years) -> list[str]:

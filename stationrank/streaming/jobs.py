@@ -118,7 +118,8 @@ def latest_upsert_handler(store: TableStore) -> Callable[[DataFrame, int], None]
 def _batch_readings(batch: DataFrame, city_stations: DataFrame, element: str = TMAX_ELEMENT) -> DataFrame:
     kept = loadable(classify_observation_lines(batch)).where(F.col("element") == F.lit(element))
     mapped = kept.join(city_stations.select("station_id"), "station_id", "left_semi")
-    return one_per_landing(mapped).select(
+    cols = ["file_name", "line_no", "landed_at", "station_id", "obs_date", "value"]
+    return one_per_landing(mapped.select(*cols)).select(
         "file_name", "line_no", "landed_at", "station_id", "obs_date",
         F.col("value").alias("reading"), F.year("obs_date").alias("year"),
     )
