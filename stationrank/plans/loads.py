@@ -67,9 +67,9 @@ def load_matching(
     columns=None,
 ) -> DataFrame:
     """Append only rows whose ``key`` occurs in ``match_with``; a repeated key never multiplies rows."""
-    rows = filter_equals(source, filters).join(
-        match_with.select(key).where(F.col(key).isNotNull()), key, "left_semi"
-    )
+    keys = match_with.select(F.col(key).alias("_match_key")).where(F.col("_match_key").isNotNull())
+    rows = filter_equals(source, filters)
+    rows = rows.join(keys, rows[key] == keys["_match_key"], "left_semi")
     return store.append(select_columns(rows, columns), table)
 
 
