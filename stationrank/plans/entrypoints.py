@@ -26,7 +26,7 @@ from stationrank.plans import (
     requests,
     transform,
 )
-from stationrank.operators.sizing import broadcast_if_small
+from stationrank.operators.sizing import broadcast_if_small, materialize
 from stationrank.sinks import jdbc
 from stationrank.sinks.tables import dated_name
 from stationrank.plans.landed import Landed, job_store
@@ -137,7 +137,9 @@ def _inputs(spark: SparkSession, folder: str, years=YEARS_2) -> Inputs:
     cities = ingest.cities_from_lines(land.place_lines)
     stations = ingest.stations_from_lines(land.station_lines)
     mapping = broadcast_if_small(ingest.map_city_stations(stations, cities))
-    readings = ingest.readings_from_lines(land.observation_lines, mapping, years)
+    # Baseline and town medians prune different columns, so their scans cannot be
+    # shared; the readings are parsed once and checkpointed for both.
+    readings = materialize(ingest.readings_from_lines(land.observation_lines, mapping, years))
     return Inputs(cities, stations, mapping, readings, heat.daily_baseline(readings))
 
 
@@ -285,7 +287,7 @@ def city_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Town ranking at each month end of 2019-12 to 2021-12, stored partitioned by as_of."""
     store = job_store(spark, "city_rank_monthly")
     ranks = _history(spark, folder, history.month_ends("2019-12-31", "2021-12-31"))
-    return store.replace_partitions(ranks, "city_rank", ["as_of"]).select(
+    return store.replace_partitions(ranks, "city_rank", ["as_of"], cluster=True).select(
         "as_of", "name", "hotness", "percentile", "percentile_id"
     )
 
@@ -294,7 +296,7 @@ def city_rank_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Town ranking for every day of 2020 and 2021, stored partitioned by as_of."""
     store = job_store(spark, "city_rank_daily_backfill")
     ranks = _history(spark, folder, history.every_day("2020-01-01", "2021-12-31"))
-    return store.replace_partitions(ranks, "city_rank", ["as_of"]).select(
+    return store.replace_partitions(ranks, "city_rank", ["as_of"], cluster=True).select(
         "as_of", "name", "hotness", "percentile", "percentile_id"
     )
 

@@ -90,26 +90,29 @@ def rank_history(
         "c_flagged",
         "c_hot",
     )
-    dates = F.broadcast(
+    # Two signed lookups per date: the running totals at as_of, minus those on
+    # the day before the window starts (zero when the town has no earlier day).
+    lookups = F.broadcast(
         as_of_dates.select(
-            "as_of", F.date_sub(window_start(F.col("as_of"), months), 1).alias("_before")
-        )
+            "as_of",
+            F.explode(
+                F.array(
+                    F.struct(F.col("as_of").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(
+                        F.date_sub(window_start(F.col("as_of"), months), 1).alias("day"),
+                        F.lit(-1).alias("sign"),
+                    ),
+                )
+            ).alias("_l"),
+        ).select("as_of", "_l.day", "_l.sign")
     )
-    at_end = dense.join(dates, dense["day"] == dates["as_of"]).drop("day")
-    at_start = dense.select(
-        F.col("name").alias("_name"),
-        F.col("day").alias("_day"),
-        F.col("c_days").alias("s_days"),
-        F.col("c_flagged").alias("s_flagged"),
-        F.col("c_hot").alias("s_hot"),
+    signed = dense.join(lookups, "day").groupBy("name", "as_of").agg(
+        F.sum(F.col("sign") * F.col("c_days")).alias("days"),
+        F.sum(F.col("sign") * F.col("c_flagged")).alias("flagged"),
+        F.sum(F.col("sign") * F.col("c_hot")).alias("hot"),
     )
-    cond = at_end["name"].eqNullSafe(at_start["_name"]) & (at_end["_before"] == at_start["_day"])
-    joined = at_end.join(at_start, cond, "left")
-    days = F.col("c_days") - F.coalesce(F.col("s_days"), F.lit(0))
-    flagged = F.col("c_flagged") - F.coalesce(F.col("s_flagged"), F.lit(0))
-    hot = F.col("c_hot") - F.coalesce(F.col("s_hot"), F.lit(0))
-    scores = joined.where(days > 0).select(
-        "as_of", "name", F.when(flagged > 0, hot).cast("bigint").alias("hotness")
+    scores = signed.where(F.col("days") > 0).select(
+        "as_of", "name", F.when(F.col("flagged") > 0, F.col("hot")).cast("bigint").alias("hotness")
     )
     return rank_deciles(scores, partition=["as_of"]).select(
         "as_of", "name", "hotness", "percentile", "percentile_id"

@@ -97,39 +97,45 @@ def readings_from_lines(
     )
 
 
+def file_year(file_name: str = "file_name"):
+    """Year of a landed yearly file, from its name ``by_year/YYYY.csv.gz``."""
+    return F.regexp_extract(F.col(file_name), r"([0-9]{4})\.csv", 1).try_cast("int")
+
+
 def readings_and_rejects(
-    observation_lines: DataFrame, station_ids: DataFrame, year: int, element: str = TMAX_ELEMENT
+    observation_lines: DataFrame, station_ids: DataFrame, years: Iterable[int], element: str = TMAX_ELEMENT
 ) -> DataFrame:
-    """One parse of a year's lines, keeping mapped readings of ``element`` and rejected lines.
+    """One parse of the years' lines, keeping mapped readings of ``element`` and rejected lines.
 
     ``station_ids`` holds the mapped station ids (one row each).  The result
-    feeds both ``readings_of`` and ``rejects_of``.
+    feeds both ``readings_of`` and ``rejects_of``; ``year`` is the file's year.
     """
-    lines = observation_lines_of_years(observation_lines, [year])
+    lines = observation_lines_of_years(observation_lines, years)
     mapped = station_ids.select("station_id", F.lit(True).alias("_mapped"))
     classified = classify_observation_lines(lines).join(mapped, "station_id", "left")
     wanted = F.col("reason").isNotNull() | (
         (F.col("element") == F.lit(element)) & F.col("_mapped").isNotNull()
     )
     return classified.where(wanted).select(
-        "file_name", "line_no", "line", "station_id", "obs_date", "value", "reason"
+        "file_name", "line_no", "line", "station_id", "obs_date", "value", "reason",
+        file_year().alias("year"),
     )
 
 
 def readings_of(tagged: DataFrame) -> DataFrame:
     """``station_id, obs_date, reading`` of the loadable rows, one per landed line."""
     rows = tagged.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", "station_id", "obs_date", "value"
+        "file_name", "line_no", "station_id", "obs_date", "value", "year"
     )
     return one_per_landing(rows).select(
-        "station_id", "obs_date", F.col("value").alias("reading")
+        "station_id", "obs_date", F.col("value").alias("reading"), "year"
     )
 
 
 def rejects_of(tagged: DataFrame) -> DataFrame:
     """``file_name, line_no, reason, line`` of the rejected lines, one per landed line."""
     return one_per_landing(
-        tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+        tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line", "year")
     )
 
 

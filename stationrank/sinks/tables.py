@@ -74,14 +74,19 @@ class TableStore:
         return self.read(name)
 
     def replace_partitions(
-        self, df: DataFrame, name: str, partition_by: Sequence[str]
+        self, df: DataFrame, name: str, partition_by: Sequence[str], cluster: bool = False
     ) -> DataFrame:
         """Replace only the partitions that ``df`` has rows for; create the table if missing.
 
         Partition columns go last, in ``partition_by`` order, as the table stores them.
+        ``cluster`` gathers each partition's rows into one task first, which writes
+        one file per partition instead of one per task; use it only where a
+        partition is small (for example one ranking date).
         """
         others = [c for c in df.columns if c not in partition_by]
         ordered = df.select(*others, *partition_by)
+        if cluster:
+            ordered = ordered.repartition(*partition_by)
         self.create(name, ordered.schema, partition_by)
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key, None)
