@@ -104,3 +104,33 @@ def test_read_of_several_files_numbers_each(spark, files):
     }
     assert counts["places.tab"] == (1, 5, 5)
     assert counts["stations.txt"] == (1, 103, 103)
+
+
+def test_read_delimited_with_header_and_inference(spark, tmp_path):
+    from stationrank.sources.files import read_delimited
+
+    (tmp_path / "a.tsv").write_text("#id\tname\tlat\n1\tA\t50.5\n2\tB\t\n3\tC\t51,0\n")
+    df = read_delimited(spark, str(tmp_path / "a.tsv"), sep="\t", infer=True)
+    assert [f.name for f in df.schema.fields] == ["file_name", "line_no", "id", "name", "lat"]
+    assert df.schema["id"].dataType.simpleString() == "bigint"
+    assert df.schema["lat"].dataType.simpleString() == "string"
+    typed = read_delimited(spark, str(tmp_path / "a.tsv"), sep="\t", types={"lat": "double"})
+    assert sorted((r.id, r.lat) for r in typed.collect()) == [("1", 50.5), ("2", None), ("3", None)]
+
+
+def test_yearly_files_and_headerless_names(spark, tmp_path):
+    from stationrank.sources.files import read_delimited, yearly_observation_lines
+
+    (tmp_path / "by_year").mkdir()
+    for year in (2020, 2021):
+        with gzip.open(tmp_path / "by_year" / f"{year}.csv.gz", "wt") as f:
+            f.write(f"st1,{year}0101,TMAX,5,,,E,\nst2,{year}0102,TMIN,7,,,E,\n")
+    lines = yearly_observation_lines(spark, str(tmp_path), [2020, 2021])
+    assert sorted((r.file_name, r.line_no) for r in lines.collect()) == [
+        ("by_year/2020.csv.gz", 1), ("by_year/2020.csv.gz", 2), ("by_year/2021.csv.gz", 1), ("by_year/2021.csv.gz", 2),
+    ]
+    names = ["id", "date", "element", "data", "m", "q", "s", "t"]
+    df = read_delimited(
+        spark, str(tmp_path / "by_year" / "2020.csv.gz"), header=False, names=names, types={"data": "double"}
+    )
+    assert sorted((r.id, r.data, r.q) for r in df.collect()) == [("st1", 5.0, None), ("st2", 7.0, None)]
