@@ -39,8 +39,13 @@ def run_sql(
     script: str | Sequence[str],
     tables: Mapping[str, DataFrame] | None = None,
     args: Mapping[str, object] | None = None,
+    double_quoted_identifiers: bool = False,
 ) -> DataFrame | None:
-    """Run the statements and return the last result with columns, or None."""
+    """Run the statements and return the last result with columns, or None.
+
+    With ``double_quoted_identifiers`` a name in double quotes (``"ID"``) is a
+    column, as in standard SQL, instead of a string literal.
+    """
     if not isinstance(script, str):
         statements = list(script)
     else:
@@ -49,9 +54,20 @@ def run_sql(
         raise ValueError("no SQL statement given")
     for name, df in (tables or {}).items():
         df.createOrReplaceTempView(name)
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    previous = spark.conf.get(key, None)
+    if double_quoted_identifiers:
+        spark.conf.set(key, "true")
     result = None
-    for stmt in statements:
-        df = spark.sql(stmt, args=dict(args or {})) if args and ":" in stmt else spark.sql(stmt)
-        if df.columns:
-            result = df
+    try:
+        for stmt in statements:
+            df = spark.sql(stmt, args=dict(args or {})) if args and ":" in stmt else spark.sql(stmt)
+            if df.columns:
+                result = df
+    finally:
+        if double_quoted_identifiers:
+            if previous is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, previous)
     return result

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationrank.operators.sizing import broadcast_if_small
+
 LINE_COLUMNS = ("file_name", "line_no", "line")
 
 
@@ -46,7 +48,8 @@ def read_landed_lines(
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    numbered = raw.join(F.broadcast(blocks.drop("_n")), ["_path", "_block"])
+    # One row per input split: broadcast after checking its size, else a shuffle join.
+    numbered = raw.join(broadcast_if_small(blocks.drop("_n")), ["_path", "_block"])
     if name_from:
         name = F.concat(
             F.lit(name_from), F.substring_index(F.col("_path"), name_from, -1)

@@ -90,3 +90,9 @@ def test_partition_replace_keeps_other_partitions(store, spark):
     b = spark.createDataFrame([(3, dt.date(2021, 5, 1), 2021)], "v int, d date, year int")
     got = sorted(r.v for r in store.replace_partitions(b, "p", ["year"]).collect())
     assert got == [1, 3]
+
+
+def test_run_sql_double_quoted_identifiers(spark, places):
+    got = run_sql(spark, 'SELECT "loc_id" FROM places WHERE "typ" = \'Stadt\'', {"places": places},
+                  double_quoted_identifiers=True)
+    assert [r[0] for r in got.collect()] == [3]
