@@ -62,7 +62,9 @@ def rank_history(
     """``as_of, name, hotness, percentile, percentile_id`` for each date in ``as_of_dates``.
 
     ``as_of_dates`` has one ``as_of`` column and at most one row per calendar
-    day, so broadcasting it is bounded.  ``last_as_of`` bounds the expansion.
+    day, so broadcasting it is bounded.  Totals do not change after the last
+    day with data, so lookups past it are clamped to it and the expansion never
+    runs beyond ``min(last_as_of, last day with data)``.
     """
     per_day = flags.select(
         "name",
@@ -80,8 +82,14 @@ def rank_history(
         F.sum("_hot").over(running).alias("c_hot"),
         F.lead("obs_date").over(order).alias("_next"),
     )
-    end = F.lit(last_as_of + dt.timedelta(days=1))
-    dense = totals.where(F.col("obs_date") <= F.lit(last_as_of)).select(
+    data_last = flags.agg(F.max("obs_date")).first()[0]
+    if data_last is None:
+        return flags.sparkSession.createDataFrame(
+            [], "as_of date, name string, hotness bigint, percentile double, percentile_id int"
+        )
+    limit = min(last_as_of, data_last)
+    end = F.lit(limit + dt.timedelta(days=1))
+    dense = totals.where(F.col("obs_date") <= F.lit(limit)).select(
         "name",
         F.explode(
             F.sequence(F.col("obs_date"), F.date_sub(F.least(F.coalesce("_next", end), end), 1))
@@ -97,9 +105,9 @@ def rank_history(
             "as_of",
             F.explode(
                 F.array(
-                    F.struct(F.col("as_of").alias("day"), F.lit(1).alias("sign")),
+                    F.struct(F.least(F.col("as_of"), F.lit(limit)).alias("day"), F.lit(1).alias("sign")),
                     F.struct(
-                        F.date_sub(window_start(F.col("as_of"), months), 1).alias("day"),
+                        F.least(F.date_sub(window_start(F.col("as_of"), months), 1), F.lit(limit)).alias("day"),
                         F.lit(-1).alias("sign"),
                     ),
                 )

@@ -35,7 +35,7 @@ def test_rank_history_equals_per_date_ranking(spark):
     rows.append((dt.date(2020, 2, 29), "F", 1))
     flags = spark.createDataFrame(rows, "obs_date date, name string, hot int")
     dates = [dt.date(2020, 2, 29), dt.date(2021, 2, 28), dt.date(2021, 3, 1), dt.date(2019, 1, 1),
-             dt.date(2021, 12, 31), dt.date(2022, 3, 1)]
+             dt.date(2021, 12, 31), dt.date(2022, 3, 1), dt.date(2022, 12, 31), dt.date(2099, 12, 31)]
     got = sorted(
         ((r.as_of, r.name, r.hotness, r.percentile)
          for r in rank_history(flags, as_of_table(spark, dates), max(dates)).collect()),
