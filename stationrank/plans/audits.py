@@ -49,17 +49,22 @@ def late_arrival_stats(observations: DataFrame, late_after_days: int = 2) -> Dat
 
 
 def file_load_audit(observation_lines: DataFrame) -> DataFrame:
-    """Per landed file: lines, loaded, quarantined by reason, lines recorded twice, date range."""
-    landed = observation_lines.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        F.first("line").alias("line"),
+    """Per landed file: lines, loaded, quarantined by reason, lines recorded twice, date range.
+
+    Lines are classified where they are read; only their position, reason and
+    date travel through the shuffle that finds copies, never the line text.
+    """
+    classified = classify_observation_lines(observation_lines).select(
+        "file_name", "line_no", "reason", "obs_date"
     )
-    classified = classify_observation_lines(landed.select("file_name", "line_no", "line")).join(
-        landed.select("file_name", "line_no", "_copies"), ["file_name", "line_no"]
+    landed = classified.groupBy("file_name", "line_no").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.first("reason").alias("reason"),
+        F.first("obs_date").alias("obs_date"),
     )
     reason = F.col("reason")
     loaded_date = F.when(reason.isNull(), F.col("obs_date"))
-    return classified.groupBy("file_name").agg(
+    return landed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(reason.isNull(), True)).alias("n_loaded"),
         F.count(F.when(reason == TOO_MANY_FIELDS, True)).alias("n_too_many"),
