@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stationrank.functions.dates import window_start
 from stationrank.functions.scores import hot_flag
 from stationrank.operators.ranking import rank_deciles, top_k_per_group
+from stationrank.operators.sizing import materialize
 from stationrank.plans.heat import as_date, city_daily
 from stationrank.settings import HOT_MARGIN, WINDOW_MONTHS
 
@@ -66,6 +67,8 @@ def rank_history(
     day with data, so lookups past it are clamped to it and the expansion never
     runs beyond ``min(last_as_of, last day with data)``.
     """
+    # One row per town and day: small, and read twice below (its last day, its totals).
+    flags = materialize(flags)
     per_day = flags.select(
         "name",
         "obs_date",
