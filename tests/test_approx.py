@@ -47,3 +47,24 @@ def test_distinct_stations_within_bound(spark):
         if exact < 10:
             assert got[day] == exact
         assert abs(got[day] - exact) <= 0.05 * exact
+
+
+def test_approx_city_rank_covers_the_exact_ranking(spark):
+    from stationrank.plans import approx, heat
+
+    rnd = random.Random(9)
+    mapping = spark.createDataFrame(
+        [(f"s{i}", 50.0, 8.0, None, f"T{i % 4}", 50.0, 8.0) for i in range(12)],
+        "station_id string, latitude double, longitude double, state string, name string, lat double, lon double",
+    )
+    rows = [
+        (f"s{rnd.randint(0, 11)}", dt.date(2020, 3, 1) + dt.timedelta(days=rnd.randint(0, 420)),
+         rnd.choice([None, float(rnd.randint(-50, 350))]))
+        for _ in range(3000)
+    ]
+    readings = spark.createDataFrame(rows, "station_id string, obs_date date, reading double")
+    exact = heat.city_rank(readings, mapping, heat.daily_baseline(readings), "2021-03-31")
+    got = approx.approx_city_rank(readings, mapping, "2021-03-31").collect()
+    assert sorted(r.name for r in got) == sorted(r.name for r in exact.collect())
+    assert all(0 <= r.percentile_id <= 9 and 0.0 <= r.percentile <= 1.0 for r in got)
+    assert all(r.hotness is None or 0 <= r.hotness <= 366 for r in got)
