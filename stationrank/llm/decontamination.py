@@ -124,7 +124,7 @@ class ItemIndex:
         inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         found = np.repeat(self.firsts[terms], sizes) + inner
         bounds = np.bincount(np.repeat(step, sizes) * len(self.ids) + self.items[found], self.weights[found], total * len(self.ids))
-        bounds = bounds.reshape(total, len(self.ids))
+        bounds = bounds.astype(float).reshape(total, len(self.ids))
         ends = np.isin(np.arange(total), first[1:] - 1)
         bounds[:-1] += np.where(ends[:-1, None], 0.0, bounds[1:])
         owner = np.repeat(np.arange(len(texts)), steps)
