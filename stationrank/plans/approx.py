@@ -3,9 +3,8 @@
 Medians come from Spark's quantile sketch (``percentile_approx``), whose
 answer has a rank within ``rank_error * n`` of the middle; its memory per group
 is bounded by the accuracy, not by the number of rows.  Distinct station
-counts come from HyperLogLog++ sketches merged across tasks; groups whose
-estimate is small are recounted exactly, because a sketch can be off by one
-on tiny sets, and recounting them is cheap: their distinct pairs are few.
+counts come from HyperLogLog sketches merged across tasks, which hold small sets
+as they are and so count them exactly.
 """
 
 from __future__ import annotations
@@ -25,10 +24,8 @@ from stationrank.settings import HOT_MARGIN
 # Rank error the sketches are built for; the stated bound is 0.01 n, so the
 # sketch is ten times tighter than it needs to be.
 SKETCH_RANK_ERROR = 0.001
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Estimates below this are recounted exactly.
-EXACT_BELOW = 100
+# Size of the distinct-count sketch as a power of two; its standard error is below 1 %.
+SKETCH_BITS = 14
 
 
 def approx_daily_baseline(readings: DataFrame, rank_error: float = SKETCH_RANK_ERROR) -> DataFrame:
@@ -54,25 +51,9 @@ def approx_city_daily_median(
 def approx_reporting_stations(
     observations: DataFrame, keys: Sequence[str] = ("obs_date", "element")
 ) -> DataFrame:
-    """Estimated distinct stations per day and element; small groups counted exactly."""
-    estimate = observations.groupBy(*keys).agg(
-        F.approx_count_distinct("station_id", DISTINCT_RSD).alias("approx_stations")
-    )
-    small = estimate.where(F.col("approx_stations") < EXACT_BELOW).select(*keys)
-    exact = (
-        observations.select(*keys, "station_id")
-        .join(small, [observations[k].eqNullSafe(small[k]) for k in keys], "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct("station_id").alias("_exact"))
-    )
-    joined = estimate.join(
-        exact.select(*[F.col(k).alias(f"_{k}") for k in keys], "_exact"),
-        [estimate[k].eqNullSafe(F.col(f"_{k}")) for k in keys],
-        "left",
-    )
-    return joined.select(
-        *keys, F.coalesce(F.col("_exact"), F.col("approx_stations")).alias("approx_stations")
-    )
+    """Estimated distinct stations per day and element, from one pass of mergeable sketches."""
+    sketch = F.hll_sketch_agg("station_id", SKETCH_BITS)
+    return observations.groupBy(*keys).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).alias("approx_stations"))
 
 
 def approx_city_rank(

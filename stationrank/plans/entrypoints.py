@@ -31,7 +31,7 @@ from stationrank.sinks import jdbc
 from stationrank.sinks.tables import dated_name
 from stationrank.plans.landed import Landed, job_store
 from stationrank.sources.gazetteer import parse_places
-from stationrank.sources.observations import observation_rows
+from stationrank.sources.observations import OBSERVATION_COLUMNS, observation_rows
 from stationrank.sources.stations import parse_station_list as parse_stations_fields
 
 YEARS_2 = (2020, 2021)
@@ -70,7 +70,7 @@ def land_observations(spark: SparkSession, folder: str) -> DataFrame:
     land = Landed(spark, folder)
     store = job_store(spark, "land_observations")
     lines = land.observation_lines
-    store.replace_partitions(observation_rows(lines), "observations", ["year"])
+    store.replace(observation_rows(lines), "observations", ["year"])
     store.replace(ingest.rejected_observation_lines(lines), "quarantine")
     return store.read("observations")
 
@@ -132,29 +132,32 @@ class Inputs:
     baseline: DataFrame
 
 
-def _inputs(spark: SparkSession, folder: str, years=YEARS_2) -> Inputs:
+def _inputs(spark: SparkSession, folder: str, years=YEARS_2, shared: bool = True) -> Inputs:
+    """The analysis tables; ``shared`` readings are stored, as more than one step reads them."""
     land = Landed(spark, folder)
     cities = ingest.cities_from_lines(land.place_lines)
     stations = ingest.stations_from_lines(land.station_lines)
     mapping = broadcast_if_small(ingest.map_city_stations(stations, cities))
     # Baseline and town medians prune different columns, so their scans cannot be
     # shared; the readings are parsed once and checkpointed for both.
-    readings = materialize(ingest.readings_from_lines(land.observation_lines, mapping, years))
+    readings = ingest.readings_from_lines(land.observation_lines, mapping, years)
+    readings = materialize(readings) if shared else readings
     return Inputs(cities, stations, mapping, readings, heat.daily_baseline(readings))
 
 
-def _observations(spark: SparkSession, folder: str) -> DataFrame:
-    return observation_rows(Landed(spark, folder).observation_lines)
+def _observations(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Typed rows with the named columns, one per landed line."""
+    return observation_rows(Landed(spark, folder).observation_lines, columns or OBSERVATION_COLUMNS)
 
 
 # --- observation audits ---------------------------------------------------------------
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.duplicate_readings(_observations(spark, folder))
+    return audits.duplicate_readings(_observations(spark, folder, "station_id", "obs_date", "element", "value"))
 
 
 def late_arrival_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.late_arrival_stats(_observations(spark, folder))
+    return audits.late_arrival_stats(_observations(spark, folder, "landed_at", "obs_date"))
 
 
 def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,16 +165,16 @@ def file_load_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def element_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.element_daily_counts(_observations(spark, folder))
+    return audits.element_daily_counts(_observations(spark, folder, "station_id", "obs_date", "element", "value"))
 
 
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.station_year_coverage(_observations(spark, folder))
+    return audits.station_year_coverage(_observations(spark, folder, "station_id", "obs_date", "element", "value", "year"))
 
 
 def unknown_station_lines(spark: SparkSession, folder: str) -> DataFrame:
     stations = ingest.stations_from_lines(Landed(spark, folder).station_lines)
-    return audits.unknown_station_lines(_observations(spark, folder), stations)
+    return audits.unknown_station_lines(_observations(spark, folder, "station_id", "obs_date"), stations)
 
 
 def suspect_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -236,21 +239,21 @@ def hot_city_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def city_daily_median(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder, YEARS_3)
+    i = _inputs(spark, folder, YEARS_3, shared=False)
     return heat.city_daily(i.readings, i.city_stations)
 
 
 def city_daily_mean(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder, YEARS_3)
+    i = _inputs(spark, folder, YEARS_3, shared=False)
     return heat.city_daily_mean(i.readings, i.city_stations)
 
 
 def baseline_with_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return heat.baseline_with_counts(_inputs(spark, folder, YEARS_3).readings)
+    return heat.baseline_with_counts(_inputs(spark, folder, YEARS_3, shared=False).readings)
 
 
 def town_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder)
+    i = _inputs(spark, folder, shared=False)
     return heat.town_coverage(i.readings, i.city_stations, heat.DEFAULT_AS_OF)
 
 
@@ -273,7 +276,7 @@ def longest_hot_streak(spark: SparkSession, folder: str) -> DataFrame:
 def national_baseline_all_stations(spark: SparkSession, folder: str) -> DataFrame:
     land = Landed(spark, folder)
     stations = ingest.stations_from_lines(land.station_lines)
-    return heat.national_baseline(_observations(spark, folder), stations)
+    return heat.national_baseline(_observations(spark, folder, "station_id", "obs_date", "element", "value"), stations)
 
 
 # --- rankings over many dates ---------------------------------------------------------
@@ -365,6 +368,18 @@ def load_typed_empty(spark: SparkSession, folder: str) -> DataFrame:
     return store.read("readings").where(F.col("year") == 2018).select("station_id", "obs_date", "reading")
 
 
+def load_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """Precipitation of listed stations, appended year by year; a station listed twice multiplies no row."""
+    store = job_store(spark, f"load_matching_{uuid.uuid4().hex[:12]}")
+    rows = materialize(_observations(spark, folder, "station_id", "obs_date", "element", "value", "year"))
+    stations = ingest.stations_from_lines(Landed(spark, folder).station_lines)
+    kept = ["station_id", "obs_date", "value"]
+    store.create("target", rows.select(*kept).schema)
+    for year in sorted(r.year for r in rows.select("year").distinct().collect()):
+        loads.load_matching(store, rows.where(F.col("year") == year), "target", stations, "station_id", [("element", "PRCP")], kept)
+    return store.read("target")
+
+
 def export_rank_jdbc(spark: SparkSession, folder: str, url: str | None = None) -> DataFrame:
     """The ranking written to ``RANKS.CITY_RANK`` over JDBC and read back.
 
@@ -380,9 +395,8 @@ def export_rank_jdbc(spark: SparkSession, folder: str, url: str | None = None) -
 
 def materialize_result_modes(spark: SparkSession, folder: str) -> DataFrame:
     """The ranking stored once as a dated table: a second store keeps it, a strict one fails."""
-    _, store = _prepared_store(spark, folder, "materialize_result_modes")
+    _, store = _prepared_store(spark, folder, f"materialize_result_modes_{uuid.uuid4().hex[:12]}")
     name = dated_name("city_rank", heat.DEFAULT_AS_OF)
-    store.drop(name)
     ranked = heat.city_rank(store.read("readings"), store.read("city_stations"), store.read("baseline"))
     store.materialize(ranked, name, "ignore")
     store.materialize(ranked.limit(0), name, "ignore")
@@ -455,16 +469,16 @@ def baseline_incremental(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate variants -------------------------------------------------------------
 
 def approx_daily_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_daily_baseline(_inputs(spark, folder).readings)
+    return approx.approx_daily_baseline(_inputs(spark, folder, shared=False).readings)
 
 
 def approx_city_daily_median(spark: SparkSession, folder: str) -> DataFrame:
-    i = _inputs(spark, folder, YEARS_3)
+    i = _inputs(spark, folder, YEARS_3, shared=False)
     return approx.approx_city_daily_median(i.readings, i.city_stations)
 
 
 def approx_reporting_stations(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_reporting_stations(_observations(spark, folder))
+    return approx.approx_reporting_stations(_observations(spark, folder, "station_id", "obs_date", "element"))
 
 
 def approx_city_rank(spark: SparkSession, folder: str) -> DataFrame:

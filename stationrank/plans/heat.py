@@ -34,17 +34,10 @@ def as_date(value: str | dt.date) -> dt.date:
 def trailing_window(readings: DataFrame, as_of: str | dt.date, months: int = WINDOW_MONTHS) -> DataFrame:
     """Readings from ``as_of`` minus ``months`` to ``as_of``, both ends included.
 
-    The bounds are literals, so the filter reaches the Parquet scan; a stored
-    ``year`` partition column (the year of the landed file) is pruned as well,
-    with a year of slack on each side for lines filed under a neighbouring year.
+    The bounds are literals, so the filter reaches the Parquet scan.
     """
     end = as_date(as_of)
-    start_col = window_start(F.lit(end), months)
-    cond = F.col("obs_date").between(start_col, F.lit(end))
-    if "year" in readings.columns:
-        start_year = end.year - (months + 11) // 12
-        cond = cond & F.col("year").between(start_year - 1, end.year + 1)
-    return readings.where(cond)
+    return readings.where(F.col("obs_date").between(window_start(F.lit(end), months), F.lit(end)))
 
 
 def daily_baseline(readings: DataFrame) -> DataFrame:

@@ -111,10 +111,17 @@ def update_baseline_table(store: TableStore, table: str, readings: DataFrame) ->
         .select("obs_date", "baseline_median", "n_rows", "fingerprint", "month")
     )
     rows = cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
-    store.replace_partitions(rows, table, ["month"])
+    _replace_months(store, table, rows, months)
     return baseline_rows(store, table)
 
 
+def _replace_months(store: TableStore, table: str, rows: DataFrame, months: DataFrame) -> None:
+    """Replace the partitions of ``months``; a month without rows any more is emptied."""
+    store.replace_partitions(rows, table, ["month"])
+    for row in months.join(rows.select("month").distinct(), "month", "left_anti").collect():
+        store.replace_partition(rows.limit(0), table, "month", row["month"])
+
+
 def baseline_rows(store: TableStore, table: str) -> DataFrame:
     return store.read(table).select("obs_date", "baseline_median")
 
@@ -143,5 +150,5 @@ def recompute_days(store: TableStore, table: str, readings: DataFrame, days: Dat
         .select("obs_date", "baseline_median", "n_rows", "fingerprint", "month")
     )
     rows = cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
-    store.replace_partitions(rows, table, ["month"])
+    _replace_months(store, table, rows, months)
     return baseline_rows(store, table)

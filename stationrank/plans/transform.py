@@ -3,35 +3,32 @@
 Statements run in order against temporary views of the given tables.  They may
 create temporary views (derived or intermediate tables), create stored tables,
 and drop views or tables.  Parameters bind by name (``:as_of``), never by
-pasting text into SQL.  The last statement that returns rows gives the result;
-its plan is resolved when it runs, so later drops do not affect it.
+pasting text into SQL.  The last statement that returns rows gives the result,
+which is stored before later statements run, so they may drop what it was read from.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stationrank.operators.sizing import materialize
+
+
+_PARTS = re.compile(r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`|--[^\n]*|/\*.*?\*/|;|[^'"`;/-]+|.""", re.DOTALL)
+
 
 def split_statements(sql: str) -> list[str]:
-    """Split a script on semicolons that end a statement (outside quotes)."""
-    out, buf, quote = [], [], None
-    for ch in sql:
-        if quote:
-            buf.append(ch)
-            if ch == quote:
-                quote = None
-        elif ch in ("'", '"', "`"):
-            quote = ch
-            buf.append(ch)
-        elif ch == ";":
-            out.append("".join(buf))
-            buf = []
+    """Split a script on semicolons that end a statement, not those in quotes or comments; comments are left out."""
+    statements = [""]
+    for part in _PARTS.findall(sql):
+        if part == ";":
+            statements.append("")
         else:
-            buf.append(ch)
-    out.append("".join(buf))
-    return [s.strip() for s in out if s.strip()]
+            statements[-1] += " " if part.startswith(("--", "/*")) else part
+    return [s.strip() for s in statements if s.strip()]
 
 
 def run_sql(
@@ -58,12 +55,14 @@ def run_sql(
     previous = spark.conf.get(key, None)
     if double_quoted_identifiers:
         spark.conf.set(key, "true")
-    result = None
+    result, stored = None, False
     try:
         for stmt in statements:
+            if result is not None and not stored:
+                result, stored = materialize(result), True
             df = spark.sql(stmt, args=dict(args or {})) if args and ":" in stmt else spark.sql(stmt)
             if df.columns:
-                result = df
+                result, stored = df, False
     finally:
         if double_quoted_identifiers:
             if previous is None:

@@ -2,20 +2,29 @@
 
 Each table lives at ``<root>/<name>`` and is registered as ``<database>.<name>``,
 so its declared schema exists even when it holds no rows.  Writes replace a
-whole table, replace only the partitions present in the new rows, append, or
-store once (keep an existing table, or fail on one).
+whole table, replace only the partitions present in the new rows, replace one
+named partition even by nothing, append, or store once (keep an existing table,
+or fail on one).
+
+The stored files decide whether a table exists.  A session whose catalog does not
+know them yet registers them when it first asks for the table.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 MATERIALIZE_MODES = ("ignore", "errorifexists")
+# Column types of the values that name a partition.
+_TYPES = {int: T.IntegerType(), dt.date: T.DateType(), str: T.StringType()}
 
 
 def _check_name(name: str) -> str:
@@ -42,16 +51,28 @@ class TableStore:
         return f"{self.root}/{_check_name(name)}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(name))
+        """Whether the table is in the catalog or has stored files, which are then registered."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            return True
+        try:
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        return True
 
     def read(self, name: str) -> DataFrame:
         """The table as stored now; the file listing is refreshed, since other sessions
         (such as a stream's micro-batches) may have written to it."""
+        self.exists(name)
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def create(
-        self, name: str, schema: StructType, partition_by: Sequence[str] = ()
+        self, name: str, schema: T.StructType, partition_by: Sequence[str] = ()
     ) -> None:
         """Register an empty typed table if it is missing (rows already stored stay)."""
         if self.exists(name):
@@ -100,6 +121,26 @@ class TableStore:
                 self.spark.conf.set(key, previous)
         return self.read(name)
 
+    def replace_partition(self, df: DataFrame, name: str, column: str, value: object) -> DataFrame:
+        """Replace the partition ``column = value`` by ``df``, which may hold no row; create the table if missing.
+
+        ``df`` has the other columns; ``value`` is an integer, a date or a text.
+        """
+        others = [c for c in df.columns if c != column]
+        self.create(name, df.select(*others).schema.add(column, _TYPES[type(value)]), [column])
+        literal = str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
+        view = f"_{name}_{uuid.uuid4().hex}"
+        df.createOrReplaceTempView(view)
+        columns = ", ".join(f"`{c}`" for c in others)
+        try:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {literal}) "
+                f"SELECT {columns} FROM {view}"
+            )
+        finally:
+            self.spark.catalog.dropTempView(view)
+        return self.read(name)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df``; the table is created from ``df``'s schema when missing."""
         if self.exists(name):
@@ -115,6 +156,7 @@ class TableStore:
         """Store ``df`` once: ``ignore`` keeps an existing table, ``errorifexists`` raises."""
         if mode not in MATERIALIZE_MODES:
             raise ValueError(f"mode must be one of {MATERIALIZE_MODES}, not {mode!r}")
+        self.exists(name)
         (
             df.write.mode(mode).format("parquet").option("path", self.path(name))
             .saveAsTable(self.qualified(name))

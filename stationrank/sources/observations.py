@@ -9,6 +9,8 @@ feeds the loaded rows and the quarantine.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +77,15 @@ def one_per_landing(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def observation_rows(lines: DataFrame) -> DataFrame:
-    """Typed observation rows of all loadable lines, one per landed line."""
-    rows = loadable(classify_observation_lines(lines)).withColumn(
-        "year", F.year("obs_date")
-    )
-    return one_per_landing(rows.select(*[c for c in OBSERVATION_COLUMNS if c in rows.columns]))
-
+def observation_rows(lines: DataFrame, columns: Sequence[str] = OBSERVATION_COLUMNS) -> DataFrame:
+    """Typed observation rows of all loadable lines, one per landed line.
 
-def element_rows(lines: DataFrame, element: str) -> DataFrame:
-    """Loadable rows of one element (exact match), deduplicated after filtering."""
-    rows = loadable(classify_observation_lines(lines)).where(F.col("element") == F.lit(element))
-    return one_per_landing(rows.drop("line", "reason"))
+    Only ``columns``, besides a line's position, go through the shuffle that
+    removes repeated landings.
+    """
+    rows = loadable(classify_observation_lines(lines)).withColumn("year", F.year("obs_date"))
+    wanted = {"file_name", "line_no", *columns}
+    return one_per_landing(rows.select(*[c for c in OBSERVATION_COLUMNS if c in rows.columns and c in wanted]))
 
 
 def year_files(years) -> list[str]:

@@ -56,7 +56,7 @@ SQL_TYPE_NAMES = {
     "INT": T.IntegerType(),
     "BIGINT": T.LongType(),
     "DATE": T.DateType(),
-    "TIMESTAMP": T.DateType(),
+    "TIMESTAMP": T.TimestampNTZType(),
     "BOOLEAN": T.BooleanType(),
 }
 

@@ -138,15 +138,19 @@ def daily_baseline_handler(store: TableStore, city_stations: DataFrame) -> Calla
     return handle
 
 
-def _advance_watermark(store: TableStore, batch: DataFrame) -> tuple[dt.datetime | None, dt.datetime | None]:
-    """Previous and new largest landing time seen, kept in a one-row-per-batch table."""
+def _advance_watermark(store: TableStore, batch: DataFrame, batch_id: int) -> tuple[dt.datetime | None, dt.datetime | None]:
+    """Previous and new largest landing time seen, kept with the batch's id.
+
+    Only earlier batches count for the previous time, so that a batch which stopped
+    after this step closes the same days when it runs again.
+    """
     previous = None
     if store.exists("stream_watermark"):
-        previous = store.read("stream_watermark").agg(F.max("landed_at")).first()[0]
+        previous = store.read("stream_watermark").where(F.col("batch_id") < batch_id).agg(F.max("landed_at")).first()[0]
     seen = batch.agg(F.max("landed_at")).first()[0]
     current = max(x for x in (previous, seen) if x is not None) if (previous or seen) else None
     if seen is not None:
-        mark = store.spark.createDataFrame([(seen,)], "landed_at timestamp")
+        mark = store.spark.createDataFrame([(batch_id, seen)], "batch_id long, landed_at timestamp")
         store.append(mark, "stream_watermark")
     return previous, current
 
@@ -171,7 +175,7 @@ def on_time_handler(
         closes = F.date_add(F.col("obs_date"), gap).cast("timestamp")
         rows = rows.withColumn("on_time", F.col("landed_at") < closes)
         _append_new(store, "stream_town_readings", rows, ["file_name", "line_no"], "year")
-        previous, current = _advance_watermark(store, batch)
+        previous, current = _advance_watermark(store, batch, batch_id)
         if current is None:
             return
         last_closed = current.date() - dt.timedelta(days=gap)
