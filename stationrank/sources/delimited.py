@@ -4,7 +4,7 @@ Neither Spark CSV mode fits the landed files: ``PERMISSIVE`` keeps lines with
 too many fields and ``DROPMALFORMED`` also drops short lines (and stops
 dropping once columns are pruned).  So the line is split with ``split`` and
 fields are taken by position with ``get``, which yields NULL past the end.
-Quoted fields are not part of these formats.
+Quotes are ordinary characters unless a quote character is given.
 """
 
 from __future__ import annotations
@@ -21,6 +21,18 @@ FIELDS_COLUMN = "_fields"
 COUNT_COLUMN = "_n_fields"
 
 
+def line_fields(line: Column, sep: str, quote: str | None = None) -> Column:
+    """The fields of a line; one in ``quote`` characters may hold the separator, and a doubled quote is one."""
+    if not quote:
+        return F.split(line, re.escape(sep), -1)
+    s, q = re.escape(sep), re.escape(quote)
+    pattern = f"{s}({q}[^{q}]*+(?:{q}{q}[^{q}]*+)*+{q}(?={s}|$)|[^{s}]*+)"
+    found = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(pattern), F.lit(1))
+    quoted = lambda x: (F.length(x) > 1) & x.startswith(quote) & x.endswith(quote)
+    inner = lambda x: F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit(quote * 2), F.lit(quote))
+    return F.transform(found, lambda x: F.when(quoted(x), inner(x)).otherwise(x))
+
+
 def split_lines(lines: DataFrame, sep: str, keep: Sequence[str] = ()) -> DataFrame:
     """Add the split fields and their count to a line table."""
     parts = F.split(F.col("line"), re.escape(sep), -1)
@@ -29,7 +41,9 @@ def split_lines(lines: DataFrame, sep: str, keep: Sequence[str] = ()) -> DataFra
     )
 
 
-def split_once(lines: DataFrame, sep: str, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def split_once(
+    lines: DataFrame, sep: str, names: Sequence[str], keep: Sequence[str] = (), quote: str | None = None
+) -> DataFrame:
     """The raw text fields of each line as columns, split exactly once per line.
 
     Filters on parsed values would otherwise be pushed below the parsing
@@ -37,7 +51,7 @@ def split_once(lines: DataFrame, sep: str, names: Sequence[str], keep: Sequence[
     boundary that predicates on its output cannot cross, so the fields are
     emitted by ``inline`` over a one-element array of the split result.
     """
-    split = lines.select(*keep, "line", F.split(F.col("line"), re.escape(sep), -1).alias(FIELDS_COLUMN))
+    split = lines.select(*keep, "line", line_fields(F.col("line"), sep, quote).alias(FIELDS_COLUMN))
     row = F.struct(
         F.size(F.col(FIELDS_COLUMN)).alias(COUNT_COLUMN),
         *[F.get(F.col(FIELDS_COLUMN), i).alias(n) for i, n in enumerate(names)],
@@ -64,6 +78,7 @@ def parse_delimited(
     types: Mapping[str, str] | None = None,
     keep: Sequence[str] = ("file_name", "line_no"),
     null_tokens: tuple[str, ...] = ("",),
+    quote: str | None = None,
 ) -> DataFrame:
     """Parse a line table into typed columns.
 
@@ -72,7 +87,7 @@ def parse_delimited(
     the rest stay strings exactly as written, with ``null_tokens`` as NULL.
     """
     types = dict(types or {})
-    raw = split_once(lines, sep, [f"_f{i}" for i in range(len(columns))], keep)
+    raw = split_once(lines, sep, [f"_f{i}" for i in range(len(columns))], keep, quote)
     return raw.where(F.col(COUNT_COLUMN) <= len(columns)).select(
         *keep,
         *[
@@ -82,7 +97,7 @@ def parse_delimited(
     )
 
 
-def header_names(lines: DataFrame, sep: str, header_line_no: int = 0) -> list[str]:
+def header_names(lines: DataFrame, sep: str, header_line_no: int = 0, quote: str | None = None) -> list[str]:
     """Column names from the header line (a leading ``#`` is dropped).
 
     Reads one row to the driver; the header of the first file sets the names.
@@ -90,9 +105,9 @@ def header_names(lines: DataFrame, sep: str, header_line_no: int = 0) -> list[st
     row = (
         lines.where(F.col("line_no") == header_line_no)
         .orderBy("file_name")
-        .select("line")
+        .select(line_fields(F.col("line"), sep, quote).alias("names"))
         .first()
     )
     if row is None:
         raise ValueError("no header line found")
-    return [n.lstrip("#") for n in row["line"].split(sep)]
+    return [n.lstrip("#") for n in row["names"]]

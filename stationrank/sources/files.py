@@ -52,25 +52,30 @@ def read_delimited(
     infer: bool = False,
     null_tokens: tuple[str, ...] = ("",),
     name_from: str | None = None,
+    quote: str | None = '"',
+    encoding: str = "UTF-8",
 ) -> DataFrame:
     """Delimited text with ``file_name`` and ``line_no`` plus one column per field.
 
     With ``header`` the first line of each file names the columns (unless
     ``names`` is given) and is skipped.  ``types`` maps columns to ``bigint``,
     ``int`` or ``double``; with ``infer`` the remaining columns are inferred.
+    A field between ``quote`` characters may hold the separator, but no line break.
     """
     lines = read_landed_lines(spark, paths, first_line_no=0 if header else 1, name_from=name_from)
+    if encoding.upper() != "UTF-8":
+        lines = lines.withColumn("line", F.decode(F.col("line").cast("binary"), encoding))
     if header:
-        names = list(names or header_names(lines, sep, 0))
+        names = list(names or header_names(lines, sep, 0, quote))
         lines = lines.where(F.col("line_no") != 0)
     if not names:
         raise ValueError("column names are needed when the files have no header")
     types = dict(types or {})
     if infer:
-        text = parse_delimited(lines, sep, names, {}, null_tokens=null_tokens)
+        text = parse_delimited(lines, sep, names, {}, null_tokens=null_tokens, quote=quote)
         found = infer_types(text, [c for c in names if c not in types])
         types = {**found, **types}
-    return parse_delimited(lines, sep, names, types, null_tokens=null_tokens)
+    return parse_delimited(lines, sep, names, types, null_tokens=null_tokens, quote=quote)
 
 
 def read_fixed_width(
