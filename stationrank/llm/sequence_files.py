@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationrank.llm.storage import new_folder, open_folder, stored
+from stationrank.llm.storage import new_folder, one_task_each, open_folder, stored
 from stationrank.llm.token_ids import text_encoder
 
 SEQUENCE_LENGTH = 2048
@@ -155,7 +155,7 @@ def read_documents(parts: DataFrame, folder: str) -> DataFrame:
                     sums = [zlib.crc32(part.tokens(s, n).astype("<u4")) for s, n in zip(starts.tolist(), sizes.tolist())]
                     yield pa.record_batch([docs.column("doc_id"), pa.array(starts + first), docs.column("n_tokens"), pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    files = parts.select("part", "start").repartition("part")
+    files = one_task_each(parts.select("part", "start"))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 

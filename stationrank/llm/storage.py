@@ -28,6 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """A short list of files, dealt over as many tasks; given no number, Spark would join such small rows in one task."""
+    return files.repartition(max(1, files.count()))
+
+
 def open_folder(address: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a folder address such as ``file:/x``, ``hdfs://...`` or ``/x``."""
     local = re.match(r"(?:file:/{0,2})?(/[^/].*)", address)

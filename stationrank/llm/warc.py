@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationrank.llm.storage import new_folder, open_folder, stored
+from stationrank.llm.storage import new_folder, one_task_each, open_folder, stored
 
 # Smaller payloads are always stored in full.
 SMALLEST_REVISIT = 100
@@ -210,7 +210,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                             rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, RECORD_SCHEMA)
 
-    return archives.repartition("archive").mapInArrow(read, RECORDS)
+    return one_task_each(archives).mapInArrow(read, RECORDS)
 
 
 def round_trip(pages: DataFrame) -> DataFrame:
