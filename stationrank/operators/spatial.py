@@ -28,6 +28,23 @@ def _cells(lo: Column, hi: Column, size: float) -> Column:
     return F.explode(F.sequence(_cell(lo, size), _cell(hi, size)))
 
 
+def _lon_cells(centre: Column, reach: Column, size: float) -> Column:
+    """Cells between 180 degrees west and east that ``reach`` touches on either side of ``centre``."""
+
+    def turned(turn: Column) -> Column:
+        lo = F.greatest(centre - reach + turn, F.lit(-180.0))
+        hi = F.least(centre + reach + turn, F.lit(180.0))
+        return F.when(lo <= hi, F.sequence(_cell(lo, size), _cell(hi, size))).otherwise(F.array().cast("array<bigint>"))
+
+    turns = F.array(F.lit(-360.0), F.lit(0.0), F.lit(360.0))
+    return F.explode(F.array_distinct(F.flatten(F.transform(turns, turned))))
+
+
+def _on_globe(lon: Column) -> Column:
+    """The same longitude between -180 and 180 degrees."""
+    return F.when(F.abs(lon) <= 180, lon).otherwise(F.pmod(lon + 180, F.lit(360.0)) - 180)
+
+
 def box_join(
     points: DataFrame,
     centres: DataFrame,
@@ -80,7 +97,7 @@ def radius_pairs(
     The grid is a superset filter: latitude reach is the arc ``radius / R`` and
     longitude reach widens by the cosine of the centre's latitude (bounded from
     the haversine inequality), each padded slightly; the exact haversine test
-    decides.
+    decides.  Pairs on both sides of longitude 180 are found too.
     """
     py, px = (F.col(c) for c in point_cols)
     cy, cx = (F.col(c) for c in centre_cols)
@@ -96,12 +113,12 @@ def radius_pairs(
         ratio >= F.lit(1.0), F.lit(180.0)
     ).otherwise(F.degrees(F.lit(2.0) * F.asin(ratio)) * F.lit(1.001) + F.lit(1e-9))
     p = points.where(py.isNotNull() & px.isNotNull()).select(
-        "*", _cell(py, size_y).alias(_CY), _cell(px, size_x).alias(_CX)
+        "*", _cell(py, size_y).alias(_CY), _cell(_on_globe(px), size_x).alias(_CX)
     )
     c = (
         centres.where(cy.isNotNull() & cx.isNotNull())
         .select("*", _cells(cy - F.lit(reach_lat), cy + F.lit(reach_lat), size_y).alias(_CY))
-        .select("*", _cells(cx - reach_lon, cx + reach_lon, size_x).alias(_CX))
+        .select("*", _lon_cells(_on_globe(cx), reach_lon, size_x).alias(_CX))
     )
     dist = haversine_km(py, px, cy, cx, earth_radius_km)
     return (

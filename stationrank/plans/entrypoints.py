@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from stationrank.plans import (
     approx,
     audits,
+    climate,
     heat,
     history,
     incremental,
     ingest,
     loads,
     mapping_reports,
+    name_suggestions,
     pipeline,
     requests,
+    revisions,
     transform,
+    withdrawal,
 )
+from stationrank.plans import place_states as states
 from stationrank.operators.sizing import broadcast_if_small, materialize
 from stationrank.sinks import jdbc
 from stationrank.sinks.tables import dated_name
@@ -231,6 +236,10 @@ def nearest_station_distance(spark: SparkSession, folder: str) -> DataFrame:
     return mapping_reports.nearest_station_distance(ingest.map_city_stations(stations, cities))
 
 
+def place_states(spark: SparkSession, folder: str) -> DataFrame:
+    return states.place_states(parse_places(Landed(spark, folder).place_lines))
+
+
 # --- daily medians and hot days -------------------------------------------------------
 
 def hot_city_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,6 +288,22 @@ def national_baseline_all_stations(spark: SparkSession, folder: str) -> DataFram
     return heat.national_baseline(_observations(spark, folder, "station_id", "obs_date", "element", "value"), stations)
 
 
+def town_monthly_climate(spark: SparkSession, folder: str) -> DataFrame:
+    land = Landed(spark, folder)
+    mapping = ingest.map_city_stations(ingest.stations_from_lines(land.station_lines), ingest.cities_from_lines(land.place_lines))
+    return climate.town_monthly_climate(land.observation_lines, mapping)
+
+
+def neighbour_check(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _observations(spark, folder, "station_id", "obs_date", "element", "value")
+    return climate.neighbour_check(rows, parse_stations_fields(Landed(spark, folder).station_lines))
+
+
+def complete_town_days(spark: SparkSession, folder: str) -> DataFrame:
+    i = _inputs(spark, folder)
+    return climate.complete_town_days(i.readings, i.city_stations)
+
+
 # --- rankings over many dates ---------------------------------------------------------
 
 def _history(spark: SparkSession, folder: str, dates) -> DataFrame:
@@ -330,6 +355,14 @@ def request_demand(spark: SparkSession, folder: str) -> DataFrame:
     return requests.request_demand(requests.validate_requests(land.rank_requests, cities))
 
 
+def suggest_town_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The town probably meant by each looked-up name that no town carries."""
+    land = Landed(spark, folder)
+    cities = ingest.cities_from_lines(land.place_lines)
+    asked = requests.validate_requests(land.rank_requests, cities).where(F.col("status") == "unknown_town")
+    return name_suggestions.suggest_names(asked, cities)
+
+
 def city_lookup(spark: SparkSession, folder: str) -> DataFrame:
     land = Landed(spark, folder)
     i = _inputs(spark, folder, YEARS_3)
@@ -437,9 +470,8 @@ def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
 LANDING_BATCH_ENDS = ("2020-01-01", "2021-01-01")
 
 
-def latest_observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current value per station, day and element, merged in landing batches (last one replayed)."""
-    store = job_store(spark, f"latest_observation_upsert_{uuid.uuid4().hex[:12]}")
+def _landing_batches(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Observation rows split by the time they landed."""
     lines = Landed(spark, folder).observation_lines
     bounds = [None, *[heat.as_date(d) for d in LANDING_BATCH_ENDS], None]
     batches = []
@@ -450,11 +482,36 @@ def latest_observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
         if hi is not None:
             cond = cond & (F.col("landed_at") < F.lit(hi))
         batches.append(observation_rows(lines.where(cond)))
+    return batches
+
+
+def latest_observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Current value per station, day and element, merged in landing batches (last one replayed)."""
+    store = job_store(spark, f"latest_observation_upsert_{uuid.uuid4().hex[:12]}")
+    batches = _landing_batches(spark, folder)
     for batch in [*batches, batches[-1]]:
         incremental.merge_latest(store, "latest", batch)
     return incremental.current_values(store, "latest")
 
 
+def observation_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value an observation has had, with its period, from a log stored in landing batches (last one twice)."""
+    store = job_store(spark, f"observation_history_{uuid.uuid4().hex[:12]}")
+    batches = [(f"batch-{i}", rows) for i, rows in enumerate(_landing_batches(spark, folder))]
+    for name, rows in [*batches, batches[-1]]:
+        revisions.add_batch(store, "observation_log", rows, name)
+    return revisions.versions(store.read("observation_log"))
+
+
+def withdraw_station(spark: SparkSession, folder: str, station_id: str = "GMZ00000000") -> DataFrame:
+    """The ranking after one station was taken out of all stored tables."""
+    land = Landed(spark, folder)
+    store = job_store(spark, f"withdraw_station_{uuid.uuid4().hex[:12]}")
+    pipeline.run_heat_rank(store, land.place_lines, land.station_lines, land.observation_lines, YEARS_2, heat.DEFAULT_AS_OF)
+    withdrawal.withdraw_station(store, station_id, YEARS_2)
+    return store.read("city_rank").drop("as_of")
+
+
 def baseline_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Baseline built from the 2020 lines landed by the new year, then updated after 2021 and late lines."""
     land, store = _prepared_store(spark, folder, f"baseline_incremental_{uuid.uuid4().hex[:12]}", upto="mapping")

@@ -78,6 +78,20 @@ def read_delimited(
     return parse_delimited(lines, sep, names, types, null_tokens=null_tokens, quote=quote)
 
 
+def read_quoted(
+    spark: SparkSession, paths: str | Sequence[str], schema: str, sep: str = ",", encoding: str = "UTF-8"
+) -> DataFrame:
+    """Delimited text with a header whose quoted fields may hold separators, quotes and line breaks.
+
+    ``schema`` declares the columns, in file order.  An empty field is NULL.  A file is read by
+    one task, since a line break inside quotes rules out splitting it.
+    """
+    return spark.read.csv(
+        paths, schema=schema, sep=sep, encoding=encoding, header=True, multiLine=True, quote='"', escape='"',
+        enforceSchema=True, mode="FAILFAST",
+    )
+
+
 def read_fixed_width(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -91,6 +105,6 @@ def read_fixed_width(
 def yearly_observation_lines(
     spark: SparkSession, folder: str, years: Iterable[int]
 ) -> DataFrame:
-    """The landed lines of ``<folder>/by_year/YYYY.csv.gz`` for ``years``, as one line table."""
-    paths = [f"{folder.rstrip('/')}/{name}" for name in year_files(years)]
-    return read_landed_lines(spark, paths, name_from="by_year/")
+    """The landed lines of ``<folder>/by_year/YYYY.csv.gz`` for ``years``; a year without a file has none."""
+    names = ",".join(name.split("/")[-1] for name in year_files(years))
+    return read_landed_lines(spark, f"{folder.rstrip('/')}/by_year", name_from="by_year/", only=f"{{{names}}}")

@@ -25,6 +25,7 @@ def read_landed_lines(
     paths: str | Sequence[str],
     first_line_no: int = 1,
     name_from: str | None = None,
+    only: str | None = None,
 ) -> DataFrame:
     """Read text files into ``(file_name, line_no, line)``.
 
@@ -32,10 +33,12 @@ def read_landed_lines(
     (for example ``"by_year/"`` keeps ``by_year/2020.csv.gz``).  ``line_no``
     counts from ``first_line_no`` in file order.  gzip files do not split, so
     each is one task; plain text splits and is numbered across its splits.
+    With ``only``, files of a folder whose name does not fit that glob are not read.
     """
     if isinstance(paths, str):
         paths = [paths]
-    raw = spark.read.text(list(paths)).select(
+    reader = spark.read.option("pathGlobFilter", only) if only else spark.read
+    raw = reader.text(list(paths)).select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),

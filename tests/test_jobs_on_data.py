@@ -34,6 +34,7 @@ def _reference(name: str, folder: str):
         "city_rank", "map_city_stations", "build_baseline", "hot_city_days", "city_rank_monthly",
         "land_observations", "quarantine_bad_lines", "file_load_audit", "city_lookup",
         "validate_rank_requests", "radius_city_stations", "longest_hot_streak", "load_replace",
+        "observation_history", "town_monthly_climate", "neighbour_check", "place_states", "suggest_town_names",
     ],
 )
 @pytest.mark.parametrize("sf", ["sf0.001", "odd"])
