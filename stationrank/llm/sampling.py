@@ -16,10 +16,14 @@ def held_out(doc_id: Column | str = "doc_id") -> Column:
 
 
 def bounded_sample(texts: DataFrame, label: str, most: int) -> DataFrame:
-    """At most ``most`` rows of each ``label``, those with the smallest hash of their ``doc_id``.
+    """At most ``most`` documents of each ``label``, those with the smallest hash of their ``doc_id``.
 
-    Only ids and labels are ranked; the few chosen ids then fetch their rows.
+    A label's number of rows tells below which hash its sample lies, with room to
+    spare.  Only ids from there are ranked, so a frequent label does not weigh on one task.
     """
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    sizes = texts.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
+    near = texts.select("doc_id", label).join(F.broadcast(sizes), label).where(place * F.col("_size") <= 2 * most + 100)
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = texts.select("doc_id", label).withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
+    chosen = near.select("doc_id", label).distinct().withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= most)
     return texts.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")

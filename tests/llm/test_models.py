@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 from stationrank.llm import language_mixture, toxicity_grammar
+from stationrank.llm.sampling import bounded_sample
 from tests.llm.rows import ODD, documents, prose
 
 LETTERS = {"aa": "abcde", "bb": "fghij", "cc": "klmno"}
@@ -58,3 +59,11 @@ def test_learned_insults_mark_new_documents(spark):
     assert sum(found[i].predicted != t for i, _, t in labels) <= 4 and len(found) == len(texts) + len(ODD)
     assert all(0 <= r.score <= 1 for r in found.values())
     assert toxicity_grammar.keep_clean(docs, grammar).columns == docs.columns
+
+
+def test_samples_are_bounded_per_label(spark):
+    rows = [(i, "often") for i in range(5000)] + [(i, "seldom") for i in range(5000, 5007)] + [(1, "often")] * 3000
+    sample = bounded_sample(spark.createDataFrame(rows, "doc_id long, lang string"), "lang", 50)
+    sizes = {r.lang: r.n for r in sample.selectExpr("doc_id", "lang").distinct().groupBy("lang").agg({"*": "count"}).toDF("lang", "n").collect()}
+    assert sizes == {"often": 50, "seldom": 7}
+    assert bounded_sample(spark.createDataFrame([], "doc_id long, lang string"), "lang", 50).count() == 0
