@@ -66,8 +66,3 @@ def read_landed_lines(
         .alias("line_no"),
         "line",
     )
-
-
-def lines_from_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored line table (Parquet), as landed."""
-    return spark.read.parquet(path)
