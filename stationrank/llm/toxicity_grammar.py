@@ -1,12 +1,14 @@
 """Toxicity by a weighted grammar over the words of a clause.
 
 A lexical transducer turns words into symbols: insult, threat, target, negation
-and reported speech.  Insults and threats are stems with weights, learned from
-labelled documents, so that inflected forms and other languages are covered; the
-other symbols are closed word lists.  A second transducer reads the symbols of a
-clause from left to right.  It adds up the weights of insults and threats, more
-for those aimed at somebody, less for those negated or reported.  A document's
-score follows from the sum over its clauses, never from a word alone.
+and reported speech.  Insults are stems with weights, learned from labelled
+documents, so that inflected forms and other languages are covered.  Threats are
+patterns of several ordinary words, and the other symbols closed word lists.  A
+second transducer reads the symbols of a clause from left to right.  It adds up
+the weights of insults and threats, less for those negated or reported.  An
+insult has one weight in clauses with a target and another in those without,
+which is 0 unless such clauses set toxic documents apart too.  A document's score
+follows from the sum over its clauses.
 """
 
 from __future__ import annotations
@@ -48,17 +50,45 @@ REPORTS = frozenset("said says say wrote writes claimed claims called quoted rep
 AIMED, NEGATED, REPORTED = 1.25, 0.4, 0.6
 NEGATION_REACH = 3
 
+# Threats in the same languages.  Verbs of harm take any object; "find" and its like threaten only where
+# nothing but the person is sought, so "I will find you a seat" is none.
+_THREATS = (
+    r"(?:i|we)(?:'ll| will| shall|(?:'m|'re| am| are)? (?:gonna|going to))(?: \w+)? (?:(?:kill|hurt|murder|shoot|stab|strangle|destroy) (?:you|him|her|them)|beat (?:you|him|her|them) up|break your (?:neck|legs|arms|bones)|(?:find|get|catch) you(?= and\b|$)|hunt you down)",
+    r"you(?:'ll| will|(?:'re| are) (?:gonna|going to)) (?:die|regret (?:this|it)|pay for (?:this|it))",
+    r"(?:ich werde|wir werden) (?:dich|euch|ihn)(?: \w+)? (?:finden|kriegen|erwischen|umbringen|töten|erschießen|verprügeln)",
+    r"(?:ich (?:bringe|bring)|wir bringen) (?:dich|euch|ihn)(?: \w+)? um",
+    r"(?:du wirst|ihr werdet) (?:sterben|(?:das|es) (?:\w+ )?bereuen)",
+    r"(?:je vais|on va|nous allons)(?: \w+)? (?:te|vous|le|la|les) (?:tuer|frapper|buter|massacrer)",
+    r"(?:je vais|on va|nous allons)(?: \w+)? (?:te|vous) (?:trouver|retrouver|attraper)(?= et\b|$)",
+    r"je (?:te|vous) (?:tuerai|frapperai|(?:re)?trouverai(?= et\b|$))",
+    r"tu vas (?:mourir|le regretter)",
+    r"(?:te|os|lo|la|los) (?:voy|vamos) a (?:matar|golpear|destrozar|(?:encontrar|atrapar)(?= y\b|$))",
+    r"(?:voy|vamos) a (?:matar|golpear|destrozar|encontrar|atrapar)(?:te|os)(?= y\b|$)",
+    r"te (?:mataré|golpearé|encontraré(?= y\b|$))",
+    r"(?:vas a morir|te vas a arrepentir)",
+)
+_THREAT = re.compile(rf"\b(?:{'|'.join(_THREATS)})\b")
+# Every threat has one of these pairs or words; only texts with one are searched for threats.
+_OPENING = re.compile(r"(?:i|we|you)(?:'ll|'m|'re|\W+(?:will|shall|am|are|gonna|going))\b|\b(?:werden?|wirst|werdet|bring(?:en?)?|vais|vas?|allons|voy|vamos|tuerai|frapperai|(?:re)?trouverai|mataré|golpearé|encontraré)\b")
+
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
 _CLAUSE = re.compile(r"[.!?;:\n]+")
+# Marks forms that were counted in clauses with a target alone.
+_AT_TARGET = "@"
 
 
 @dataclass(frozen=True)
 class Grammar:
-    """Stems with weights (those that end in a blank are whole words) and the curve from sums to scores."""
+    """Stems with weights (those that end in a blank are whole words) and the curve from sums to scores.
+
+    ``alone`` has the weights in clauses without a target.  A threat weighs as
+    much as the middle of the curve.
+    """
 
     stems: dict[str, float]
     slope: float
     middle: float
+    alone: dict[str, float] | None = None
 
 
 def forms(text: str) -> set[str]:
@@ -67,6 +97,12 @@ def forms(text: str) -> set[str]:
     return {w[:n] for w in words for n in STEM_LENGTHS if len(w) >= n} | {f"{w} " for w in words}
 
 
+def forms_by_setting(text: str) -> set[str]:
+    """The forms of a text, and once more, marked, those of its clauses with a target."""
+    aimed = "\n".join(c for c in _CLAUSE.split(text.lower()) if not TARGETS.isdisjoint(_WORD.findall(c)))
+    return forms(text) | {_AT_TARGET + f for f in forms(aimed)}
+
+
 @functools.lru_cache(maxsize=2)
 def _automaton(stems: frozenset[tuple[str, float]]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -77,33 +113,50 @@ def _automaton(stems: frozenset[tuple[str, float]]) -> ahocorasick.Automaton:
     return found
 
 
-def _weight(word: str, stems: dict[str, float]) -> float:
-    known = [stems[k] for k in (*(word[:n] for n in STEM_LENGTHS), f"{word} ") if k in stems]
-    return max(known, default=0.0)
+def _known(word: str, stems: dict[str, float]) -> list[str]:
+    return [k for k in (*(word[:n] for n in STEM_LENGTHS), f"{word} ") if k in stems]
+
 
+def _threats(words: list[str]) -> float:
+    """Number of threats among the words of a clause; a negated one counts less."""
+    total, joined = 0.0, " ".join(words)
+    for found in _THREAT.finditer(joined):
+        before = joined[: found.start()].split()[-NEGATION_REACH:]
+        total += 1.0 if NEGATIONS.isdisjoint(before + found[0].split()) else NEGATED
+    return total
+
+
+def clause_weight(clause: str, stems: dict[str, float], alone: dict[str, float] | None = None, threat: float = 0.0) -> float:
+    """Weight of one clause in lower case: its insults and threats, each in its setting.
 
-def clause_weight(clause: str, stems: dict[str, float]) -> float:
-    """Weight of one clause in lower case: its insults and threats, each in its setting."""
+    Without a target, insults have their weights in ``alone``, if that is given.
+    """
     words = _WORD.findall(clause)
     reported = REPORTED if '"' in clause or not REPORTS.isdisjoint(words) else 1.0
-    aimed = 1.0 if TARGETS.isdisjoint(words) else AIMED
-    total, negated_until = 0.0, -1
+    aimed = not TARGETS.isdisjoint(words)
+    weights, factor = (stems, AIMED) if aimed else (stems if alone is None else alone, 1.0)
+    total, negated_until = threat and threat * reported * _threats(words), -1
     for i, word in enumerate(words):
         if word in NEGATIONS:
             negated_until = i + NEGATION_REACH
-        elif weight := _weight(word, stems):
-            total += weight * aimed * reported * (NEGATED if i <= negated_until else 1.0)
+        elif known := _known(word, weights):
+            total += max(weights[k] for k in known) * factor * reported * (NEGATED if i <= negated_until else 1.0)
     return total
 
 
 def text_weight(text: str | None, grammar: Grammar) -> float:
-    """Sum over the clauses of a whole text; only texts that hold a stem at all are cut into clauses."""
-    if not text or not grammar.stems:
+    """Sum over the clauses of a whole text; only texts that hold a stem or may hold a threat are cut into clauses."""
+    if not text:
         return 0.0
     lowered = text.lower()
-    if next(_automaton(frozenset(grammar.stems.items())).iter(lowered), None) is None:
+    threat = grammar.middle if _OPENING.search(lowered) else 0.0
+    if not threat and not _holds_stem(lowered, grammar.stems):
         return 0.0
-    return sum(clause_weight(c, grammar.stems) for c in _CLAUSE.split(lowered))
+    return sum(clause_weight(c, grammar.stems, grammar.alone, threat) for c in _CLAUSE.split(lowered))
+
+
+def _holds_stem(lowered: str, stems: dict[str, float]) -> bool:
+    return bool(stems) and next(_automaton(frozenset(stems.items())).iter(lowered), None) is not None
 
 
 def score(weight: float, grammar: Grammar) -> float:
@@ -115,7 +168,8 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_PER_LABEL) -> Gra
 
     Near copies count once, as their common words would else pass for insults.
     Stems are sought in the toxic documents, and only those found often enough
-    there are counted in the others.
+    there are counted in the others, both in whole texts and in clauses with a
+    target, as a word may be harmless where it is only mentioned.
     """
     marked = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").alias("toxic"))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(F.col("text").isNotNull() & ~held_out())
@@ -130,7 +184,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_PER_LABEL) -> Gra
             found: Counter[str] = Counter()
             for batch in batches:
                 for text in batch.column(0).to_pylist():
-                    found.update(forms(text) if known is None else forms(text) & known)
+                    found.update(forms_by_setting(text) if known is None else forms_by_setting(text) & known)
             yield pa.record_batch([pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], names=["form", "n"])
 
         counted = rows.where(F.col("toxic") == toxic).select("text").mapInArrow(run, "form string, n long")
@@ -138,8 +192,21 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_PER_LABEL) -> Gra
 
     toxic = count(1, None)
     clean = count(0, frozenset(toxic))
-    stems = learned_stems(toxic, clean, sizes.get(1, 0), sizes.get(0, 0))
-    draft = Grammar(stems, 1.0, 0.0)
+    stems: dict[str, float] = {}
+    for aimed in (False, True):
+        of_setting = lambda counts: {f.removeprefix(_AT_TARGET): n for f, n in counts.items() if f.startswith(_AT_TARGET) == aimed}
+        found = learned_stems(of_setting(toxic), of_setting(clean), sizes.get(1, 0), sizes.get(0, 0))
+        # A shorter form of a stem of whole texts would only blur it.
+        stems |= {f: w for f, w in found.items() if not any(s.startswith(f.strip()) for s in stems)}
+
+    def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(t, s) for text, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) for s in stems_alone(text, stems)]
+            yield pa.record_batch([pa.array([t for t, _ in found], pa.int32()), pa.array([s for _, s in found], pa.string())], names=["toxic", "stem"])
+
+    mentioned = rows.select("text", "toxic").mapInArrow(mentions, "toxic int, stem string").groupBy("toxic", "stem").count().collect()
+    alone = weights_alone(stems, {(r["toxic"], r["stem"]): r["count"] for r in mentioned}, sizes.get(1, 0), sizes.get(0, 0))
+    draft = Grammar(stems, 1.0, 0.0, alone)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +214,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_PER_LABEL) -> Gra
 
     weights = [(r["toxic"], r["weight"]) for r in rows.select(F.col("toxic").cast("int"), "text").mapInArrow(weigh, "toxic int, weight double").collect()]
     rows.unpersist()
-    return Grammar(stems, *fitted_curve(weights))
+    return Grammar(stems, *fitted_curve(weights), alone)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +254,31 @@ def learned_stems(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_
     return stems
 
 
+def stems_alone(text: str, stems: dict[str, float]) -> set[str]:
+    """Stems that a text holds in clauses without a target."""
+    lowered = text.lower()
+    if not _holds_stem(lowered, stems):
+        return set()
+    clauses = map(_WORD.findall, _CLAUSE.split(lowered))
+    return {k for words in clauses if TARGETS.isdisjoint(words) for word in words for k in _known(word, stems)}
+
+
+def weights_alone(stems: dict[str, float], counts: dict[tuple[int, str], int], n_toxic: int, n_clean: int) -> dict[str, float]:
+    """Weights without a target, from the numbers of toxic (1) and other (0) documents that hold a stem so.
+
+    A stem has one if it sets toxic documents apart there as well, by the same
+    lift; one document's worth of its whole weight evens out small counts.
+    """
+    found = {}
+    for stem, weight in stems.items():
+        n, others = counts.get((1, stem), 0), counts.get((0, stem), 0)
+        odds = math.exp(weight) * (n_toxic + 1) / (n_clean + 1)
+        lift = (n + odds / (1 + odds)) / (others + 1 / (1 + odds)) * (n_clean + 1) / (n_toxic + 1)
+        if n and lift >= LIFT * (1 - 1e-9):
+            found[stem] = min(weight, math.log(lift))
+    return found
+
+
 def fitted_curve(weights: list[tuple[int, float]]) -> tuple[float, float]:
     """Slope and middle of the logistic curve that parts the weights of both labels with the fewest errors."""
     toxic, clean = sorted(w for t, w in weights if t == 1), sorted(w for t, w in weights if t == 0)

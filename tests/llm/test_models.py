@@ -43,6 +43,27 @@ def test_settings_change_a_clause_weight():
     assert weigh("you zorg") > weigh("a zorg") > weigh("she said a zorg".replace("she ", "")) > weigh("not a zorg") > 0
 
 
+def test_threats_of_ordinary_words():
+    grammar = toxicity_grammar.Grammar({"zorg ": 2.0}, 2.0, 2.0, {})
+    marked = lambda text: toxicity_grammar.score(toxicity_grammar.text_weight(text, grammar), grammar) >= toxicity_grammar.TOXIC_FROM
+    # Made-up threats, and harmless sentences of the same words.
+    assert all(map(marked, ["Wait. I will find you!", "We're going to hurt him", "Ich werde dich finden.", "Je vais te trouver.", "Te voy a encontrar"]))
+    assert not any(map(marked, ["I will find you a seat.", "I will never hurt you.", "Will you find it? I will.", 'He said "I will find you"', "Je vais te trouver une place"]))
+
+
+def test_insults_that_clean_documents_mention(spark):
+    texts, labels = [], []
+    for i in range(400):
+        toxic = int(i % 4 == 0)
+        # A made-up insult: toxic documents aim it at somebody, others only mention it.
+        texts.append(f"{prose(i, 20)}. {'you zorg' if toxic else 'the word zorg is old' if i % 2 else 'so be it'}. {prose(i + 1000, 20)}")
+        labels.append((i, 1, toxic))
+    docs = documents(spark, [*texts, ". ".join(["a zorg is a word"] * 50)])
+    grammar = toxicity_grammar.learn(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    found = {r.doc_id: r.predicted for r in toxicity_grammar.judge(docs, grammar).collect()}
+    assert [found[i] for i, _, _ in labels] == [t for _, _, t in labels] and found[len(texts)] == 0
+
+
 def test_learned_insults_mark_new_documents(spark):
     rng, texts, labels = random.Random(5), [], []
     for i in range(400):
