@@ -16,7 +16,7 @@ from stationrank.llm.token_ids import tokenizer_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a letter and those of which no language makes up half."""
+    """Drops documents without a letter and those in no known language; mixtures of known ones stay."""
     return language_mixture.keep_identified(docs, language_mixture.learn(docs))
 
 

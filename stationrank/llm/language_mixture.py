@@ -5,12 +5,17 @@ are taken to come each from one of its languages, in unknown proportions.
 Expectation maximisation estimates the proportions; a language joins the
 document's set only if it raises the likelihood by more than its penalty.  Each
 step works on all words of a batch of documents at once.
+
+The proportions always add up to 1, even for a text in none of the languages.
+Such a text is told by its fit: the likelihood of its n-grams under its own
+mixture is lower than that of nearly all labelled documents.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,15 +36,22 @@ STEPS = 6
 PENALTY = 3.0
 # Bytes of text worked on at once.
 BATCH_BYTES = 1 << 20
+# Share of labelled documents that fit worse than the bound before it is lowered, and by how much of
+# its distance from the median it is lowered, for texts rarer than the sample.
+WORST_SHARE, ROOM = 0.001, 0.25
+# A text's fit is evened out by so many n-grams of the usual fit, as short texts vary more.
+USUAL_NGRAMS = 30
 _LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
 class LanguageModel:
-    """Log-probabilities of the n-gram counters, a row per language."""
+    """Log-probabilities of the n-gram counters, a row per language, and the usual and least fit of known texts."""
 
     languages: list[str]
     table: np.ndarray
+    usual_fit: float = 0.0
+    least_fit: float = -np.inf
 
 
 def ngrams(text: bytes) -> np.ndarray:
@@ -55,22 +67,84 @@ def learn(docs: DataFrame, most: int = MOST_PER_LANGUAGE) -> LanguageModel:
     texts = texts.where(F.col("text").isNotNull() & F.col("lang").isNotNull() & ~held_out())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[tuple[str, int], np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                sums[lang] = sums.get(lang, 0) + np.bincount(ngrams(text.lower().encode()), minlength=COUNTERS)
+                key = lang, _half(text)
+                sums[key] = sums.get(key, 0) + np.bincount(ngrams(text.lower().encode()), minlength=COUNTERS)
         if sums:
-            yield pa.record_batch([pa.array(list(sums)), pa.array([s.astype("<u4").tobytes() for s in sums.values()])], names=["lang", "counts"])
+            columns = [pa.array([k[0] for k in sums]), pa.array([k[1] for k in sums], pa.int32()), pa.array([s.astype("<u4").tobytes() for s in sums.values()])]
+            yield pa.record_batch(columns, names=["lang", "half", "counts"])
+
+    halves: tuple[dict[str, np.ndarray], ...] = ({}, {})
+    sample = bounded_sample(texts, "lang", most).select("lang", "text").repartition(4).persist()
+    for row in sample.mapInArrow(count, "lang string, half int, counts binary").collect():
+        half = halves[row["half"]]
+        half[row["lang"]] = half.get(row["lang"], 0) + np.frombuffer(row["counts"], "<u4").astype(float)
+    whole = {lang: halves[0].get(lang, 0) + halves[1].get(lang, 0) for lang in halves[0] | halves[1]}
+    model = _model(whole)
+    model.usual_fit, model.least_fit = _fit_bounds(sample, [_model(half) for half in halves])
+    sample.unpersist()
+    return model
+
+
+def _half(text: str) -> int:
+    return zlib.crc32(text.encode()) & 1
 
-    total: dict[str, np.ndarray] = {}
-    sample = bounded_sample(texts, "lang", most).select("lang", "text").repartition(4)
-    for row in sample.mapInArrow(count, "lang string, counts binary").collect():
-        total[row["lang"]] = total.get(row["lang"], 0) + np.frombuffer(row["counts"], "<u4").astype(float)
+
+def _model(total: dict[str, np.ndarray]) -> LanguageModel:
     languages = sorted(total)
     counts = np.array([total[lang] for lang in languages]).reshape(-1, COUNTERS) + 0.05
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
+def _fit_bounds(sample: DataFrame, halves: list[LanguageModel]) -> tuple[float, float]:
+    """Usual and least fit of the labelled texts, each judged by a model of the half that it is not in."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(lang, text) for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if _LETTER.search(text)]
+            for number, other in enumerate(reversed(halves)):
+                texts = [text for lang, text in rows if _half(text) == number and lang in other.languages]
+                for some in _chunks(texts, range(len(texts))):
+                    sums, sizes = fits([texts[i] for i in some], mixtures(other, [texts[i] for i in some]), other)
+                    yield pa.record_batch([pa.array(sums), pa.array(sizes)], names=["fit", "size"])
+
+    found = np.array([(r["fit"], r["size"]) for r in sample.mapInArrow(measure, "fit double, size long").collect() if r["size"]]).reshape(-1, 2)
+    if not len(found):
+        return 0.0, -np.inf
+    usual = float(np.median(found[:, 0] / found[:, 1]))
+    worst = float(np.quantile(_evened(found[:, 0], found[:, 1], usual), WORST_SHARE))
+    return usual, worst - ROOM * (usual - worst)
+
+
+def _evened(sums: np.ndarray, sizes: np.ndarray, usual: float) -> np.ndarray:
+    return (sums + USUAL_NGRAMS * usual) / (sizes + USUAL_NGRAMS)
+
+
+def fits(texts: list[str], shares: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Log-likelihood of each text's n-grams, and their number; only those around letters count.
+
+    Each word is judged by the language of the text's mixture that fits it best,
+    so texts in several languages fit as well as others.
+    """
+    packed = [t.lower().encode() for t in texts]
+    joined = np.frombuffer(b" " + b" ".join(packed) + b" ", np.uint8)
+    letter, blank = (joined >= 128) | ((joined >= 97) & (joined <= 122)), joined <= 32
+    beside = letter | blank
+    places = np.flatnonzero(letter[1:-1] & beside[:-2] & beside[2:])
+    starts = blank[:-2] & ~blank[1:-1]
+    word, grams = np.cumsum(starts)[places] - 1, ngrams(joined[1:-1].tobytes())[places]
+    owner = np.repeat(np.arange(len(texts)), [len(p) + 1 for p in packed])[: len(starts)]
+    document, owner = owner[places], owner[starts]
+    best = np.full(len(owner), -np.inf)
+    for share, row in zip(shares.T, model.table):
+        part = share[document] > 0
+        sums = np.bincount(word[part], row[grams[part]], len(owner))
+        best = np.where(share[owner] > 0, np.maximum(best, sums), best)
+    return np.bincount(owner, best, len(texts)), np.bincount(document, minlength=len(texts))
+
+
 def mixtures(model: LanguageModel, texts: list[str]) -> np.ndarray:
     """Proportions of the model's languages in each text, a row per text; every text must hold a letter."""
     packed = [t.lower().encode() for t in texts]
@@ -115,21 +189,40 @@ def _maximise(chance, share, document, words, by_document) -> tuple[np.ndarray,
     return share, by_document(np.log(whole))
 
 
+def _chunks(texts: list[str | None], numbers: Sequence[int]) -> Iterator[Sequence[int]]:
+    """Cuts the numbers of texts into runs of about ``BATCH_BYTES``."""
+    at = 0
+    while at < len(numbers):
+        size, end = 0, at
+        while end < len(numbers) and (size == 0 or size + len(texts[numbers[end]]) <= BATCH_BYTES):
+            size, end = size + len(texts[numbers[end]]), end + 1
+        yield numbers[at:end]
+        at = end
+
+
+def _with_letters(texts: list[str | None], model: LanguageModel) -> list[int]:
+    return [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.languages else []
+
+
 def judge(texts: list[str | None], model: LanguageModel) -> tuple[list[str], list[float]]:
     """Largest language of each text and its proportion; without a letter that is ``und`` and 0."""
     names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-    known = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.languages else []
-    at = 0
-    while at < len(known):
-        size, end = 0, at
-        while end < len(known) and (size == 0 or size + len(texts[known[end]]) <= BATCH_BYTES):
-            size, end = size + len(texts[known[end]]), end + 1
-        for i, share in zip(known[at:end], mixtures(model, [texts[i] for i in known[at:end]])):
+    for some in _chunks(texts, _with_letters(texts, model)):
+        for i, share in zip(some, mixtures(model, [texts[i] for i in some])):
             names[i], scores[i] = model.languages[int(share.argmax())], min(1.0, float(share.max()))
-        at = end
     return names, scores
 
 
+def in_known_languages(texts: list[str | None], model: LanguageModel) -> list[bool]:
+    """Whether each text has a letter and fits a mixture of the model's languages, whatever their proportions."""
+    known = [False] * len(texts)
+    for some in _chunks(texts, _with_letters(texts, model)):
+        chosen = [texts[i] for i in some]
+        for i, fit in zip(some, _evened(*fits(chosen, mixtures(model, chosen), model), model.usual_fit)):
+            known[i] = bool(fit >= model.least_fit)
+    return known
+
+
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``lang_pred``, the largest language of each text, and ``score``, its proportion.
 
@@ -146,6 +239,6 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, all columns, of which one known language makes up ``least`` or more."""
-    return keep_rows(docs, lambda texts: [s >= least for s in judge(texts, model)[1]])
+def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs``, all columns, whose text is in known languages, one or several."""
+    return keep_rows(docs, lambda texts: in_known_languages(texts, model))

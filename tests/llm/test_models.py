@@ -30,6 +30,16 @@ def test_languages_and_their_proportions(spark):
     assert kept.columns == docs.columns and kept.where("text is null or text = '12 34 !?'").count() == 0
 
 
+def test_only_texts_in_unknown_languages_are_dropped(spark):
+    known = lambda langs: ([prose(i, 60, LETTERS[langs[i % len(langs)]]) for i in range(120)], [langs[i % len(langs)] for i in range(120)])
+    for langs in (["aa"], ["aa", "bb"], ["aa", "bb", "cc"]):
+        texts, names = known(langs)
+        mixed = " ".join(prose(500 + i, n, LETTERS[lang]) for i, (lang, n) in enumerate(zip(langs, (80, 70, 50))))
+        docs = documents(spark, [prose(900, 60, "pqrst"), mixed, *texts], [None, None, *names])
+        kept = {r.doc_id for r in language_mixture.keep_identified(docs, language_mixture.learn(docs)).collect()}
+        assert kept == set(range(1, 122))
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ODD, [None] * len(ODD))
     assert {r.lang_pred for r in language_mixture.identify(docs, language_mixture.learn(docs)).collect()} == {"und"}
