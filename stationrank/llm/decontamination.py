@@ -52,8 +52,8 @@ def question_length(text: str) -> int:
     return len(words(head)) if words(head) and words(tail) else -(-2 * len(words(text)) // 3)
 
 
-def _sequences(found: list[str]) -> list[tuple[str, ...]]:
-    return [tuple(found[i : i + SEQUENCE]) for i in range(max(1, len(found) - SEQUENCE + 1))]
+def _sequences(found: list[str], length: int = SEQUENCE) -> list[tuple[str, ...]]:
+    return [tuple(found[i : i + length]) for i in range(max(1, len(found) - length + 1))]
 
 
 def _parts(text: str) -> tuple[set[tuple[str, ...]], set[tuple[str, ...]]]:
@@ -76,6 +76,8 @@ class ItemIndex:
         bags = [Counter(words(t)) for _, t in items]
         self.ids = [i for i, _ in items]
         self.parts = [_parts(t) for _, t in items]
+        # Items shorter than a sequence are compared with sequences of their own length.
+        self.lengths = {min(SEQUENCE, sum(b.values())) for b in bags}
         self.longest = max((sum(b.values()) for b in bags), default=1)
         mean = sum(sum(b.values()) for b in bags) / max(1, len(bags))
         spread = Counter(w for b in bags for w in b)
@@ -185,7 +187,7 @@ def leaked_items(texts: list[str | None], index: ItemIndex, threshold: float = T
         leaks: dict[tuple[int, int], tuple[float, float, float]] = {}
         for number, start, end in index.promising(terms, threshold):
             retrieved = index.above(set(terms[number][start:end].tolist()), threshold)
-            passage = set(_sequences(chunk[number][start:end])) if retrieved else set()
+            passage = {s for n in index.lengths for s in _sequences(chunk[number][start:end], n)} if retrieved else set()
             for item, score in retrieved:
                 question, answer = (overlap(part, passage) for part in index.parts[item])
                 if question >= QUESTION_SHARE and answer >= ANSWER_SHARE:

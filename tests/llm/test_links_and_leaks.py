@@ -74,3 +74,9 @@ def test_leaks_are_found_wherever_they_stand(spark):
     kept = decontamination.keep_unleaked(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == len(clean + ODD)
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_items_of_one_or_two_words_are_found():
+    index = decontamination.ItemIndex([(1, "Quagga"), (2, "blue whale"), (3, "one item of several more words")])
+    texts = ["here a quagga stands by the river", "the blue whale swims", "a whale that is blue", "one item of several more words"]
+    assert {(n, item) for n, item, _ in decontamination.leaked_items(texts, index)} == {(0, 1), (1, 2), (3, 3)}
