@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationrank.llm import (
+    bayes_minhash,
+    collocations,
     decontamination,
     jaccard_join,
     language_mixture,
@@ -21,6 +23,7 @@ from stationrank.llm import (
     toxicity_grammar,
     url_filter,
     warc,
+    whitening,
 )
 from stationrank.llm.sampling import held_out
 from stationrank.llm.token_ids import tokenizer_path
@@ -98,3 +101,30 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word n-grams agree to nine tenths."""
     return jaccard_join.link_documents(_table(spark, folder, "documents"), width=3, percent=90)
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 16 whitened components of every embedding, a row each, with what the fit says of them."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit(vectors)
+    whitened = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    explained = F.array(*[F.lit(float(e)) for e in (model.explained if model else [])]).cast("array<double>")
+    return whitened.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n if model else 0).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "place").alias("explained"),
+        F.lit(model.identity_error if model else 0.0).alias("identity_error"),
+    )
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word n-grams agree to eight tenths, and the one to keep of each."""
+    return bayes_minhash.group_near_copies(_table(spark, folder, "documents"), width=4, percent=80)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return collocations.find_collocations(_table(spark, folder, "documents"))
