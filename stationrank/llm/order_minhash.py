@@ -111,6 +111,17 @@ def as_text(print_: Column) -> Column:
     return F.array_join(F.transform(print_, lambda v: F.lpad(F.hex(v), 10, "0")), "")
 
 
+def packed(print_: Column) -> Column:
+    """A fingerprint in five bytes for each bin in use, to store and to shuffle."""
+    return F.unhex(as_text(print_))
+
+
+def unpacked(stored_print: Column) -> Column:
+    """The fingerprint that ``packed`` was given."""
+    digits = lambda i: F.substring(F.hex(stored_print), i * 10 + 1, F.lit(10))
+    return F.transform(F.sequence(F.lit(0), (F.octet_length(stored_print) / 5).cast("int") - 1), lambda i: F.conv(digits(i), 16, 10).cast("long"))
+
+
 def fingerprint_edits(docs: DataFrame) -> DataFrame:
     """Fingerprints every document and an edited copy of it, and compares them.
 
@@ -135,17 +146,26 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
         "text",
         F.concat(F.substring("text", F.lit(1), F.char_length("text") - half), "_start").alias("edited"),
     )
+    own, other = fingerprint(F.col("text")), fingerprint(F.col("edited"))
+    prints = both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), own.alias("own"), other.alias("other"))
     prints = stored(
-        both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("text")).alias("own"), fingerprint(F.col("edited")).alias("other")),
+        prints.select(
+            "doc_id",
+            "n_chars",
+            F.unhex("edited_sha256").alias("edited_sha256"),
+            packed(F.col("own")).alias("own"),
+            packed(F.col("other")).alias("other"),
+            likeness(F.col("own"), F.col("other")).alias("near_edited"),
+        ),
         "fingerprints",
     )
     following = order.select("doc_id", "next_id").join(prints.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")), "next_id")
-    return prints.join(following, "doc_id").select(
+    return prints.join(following.drop("next_id"), "doc_id").select(
         "doc_id",
         "n_chars",
-        "edited_sha256",
-        as_text(F.col("own")).alias("fingerprint"),
-        as_text(F.col("other")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("other")).alias("near_edited"),
-        likeness(F.col("own"), F.col("following")).alias("near_next"),
+        F.lower(F.hex("edited_sha256")).alias("edited_sha256"),
+        F.hex("own").alias("fingerprint"),
+        F.hex("other").alias("edited_fingerprint"),
+        "near_edited",
+        likeness(unpacked(F.col("own")), unpacked(F.col("following"))).alias("near_next"),
     )
