@@ -6,14 +6,24 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Texts that are Python strings at a time.
+AT_ONCE = 100
 
 
 def keep_rows(docs: DataFrame, keep: Callable[[list[str | None]], list[bool]]) -> DataFrame:
-    """The rows of ``docs`` for which ``keep`` of their ``text`` is true, with all columns as they are."""
-    place = docs.columns.index("text")
+    """The rows of ``docs`` for which ``keep`` of their ``text`` is true, with all columns as they are.
+
+    Only the texts go to Python, and only verdicts come back.
+    """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(keep(batch.column(place).to_pylist()), pa.bool_()))
+    @F.arrow_udf("boolean")
+    def kept(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found: list[bool] = []
+            for start in range(0, len(texts), AT_ONCE):
+                found += keep(texts.slice(start, AT_ONCE).to_pylist())
+            yield pa.array(found, pa.bool_())
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(kept(F.col("text").cast("string")))
