@@ -3,29 +3,35 @@
 Byte-pair tokenizers cut a text before they merge anything, and a single blank
 or line break between two other characters is always such a cut.  A text is
 therefore encoded piece by piece, and a piece met before costs one dictionary
-lookup; new pieces of a text are encoded together.  Texts with runs of white
-space are encoded in one go instead, since there the cuts depend on the
-neighbours.  Both ways give the same ids.
+lookup.  The tokenizer's own pattern cuts new pieces further, so ``word`` and
+``Word,`` can share what is known, and only new parts are encoded, all of a text
+together.  Texts with runs of white space are encoded in one go instead, since
+there the cuts depend on the neighbours.  All ways give the same ids.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
 import re
+from array import array
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
-# Pieces a cache holds before it starts anew; about 180 MB.
-CACHED_PIECES = 1_000_000
+# Pieces a cache holds before it starts anew; about 70 MB.
+CACHED_PIECES = 400_000
 # Longer pieces are encoded with their text, so that none can fill the memory.
 LONGEST_CACHED = 200
 # White space other than blanks and line breaks.
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 _RUNS = ("  ", " \n", "\n ", "\n\n")
 # Texts that tokenizers turn into one id of their own between two pieces.
-_SEPARATORS = ("\n", " \x01")
+_SEPARATORS = ("\n", " \x01 ")
+# Where byte-level tokenizers cut if their file names no pattern.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,6 +39,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _steps(part: dict | None, group: str) -> list[dict]:
+    return [] if part is None else part.get(group, [part])
+
+
+def _cutter(tokenizer: Tokenizer) -> regex.Pattern | None:
+    """The pattern whose matches the tokenizer encodes one by one, or None if it cuts in another way."""
+    steps = _steps(json.loads(tokenizer.to_str())["pre_tokenizer"], "pretokenizers")
+    if len(steps) == 1 and steps[0]["type"] == "ByteLevel" and steps[0]["use_regex"] and not steps[0]["add_prefix_space"]:
+        return regex.compile(_BYTE_LEVEL)
+    if len(steps) == 2 and steps[0]["type"] == "Split" and steps[1]["type"] == "ByteLevel" and not steps[1]["use_regex"]:
+        if steps[0]["behavior"] == "Removed" and steps[0]["invert"] and "Regex" in steps[0]["pattern"]:
+            return regex.compile(steps[0]["pattern"]["Regex"])
+    return None
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; ids come as little-endian 32-bit integers.
 
@@ -43,28 +64,52 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
+        self._cut = _cutter(self._tokenizer)
+        normalizer = json.loads(self._tokenizer.to_str())["normalizer"]
+        self._lowers = any(step["type"] == "Lowercase" for step in _steps(normalizer, "normalizers"))
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
+        self._parts: dict[str, bytes] = {}
         self._break = self._whole("\n").tobytes()
         self._separator, self._separator_id = next(
             (s, int(self._whole(s)[0])) for s in _SEPARATORS if len(self._whole(s)) == 1
         )
 
     def _whole(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, each after a blank, in one call."""
-        if len(self._later) + len(words) > CACHED_PIECES:
-            self._later.clear()
-        ids = self._whole(self._separator.join([f" {w}" for w in words]))
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _cuts(self, piece: str) -> list[str]:
+        """The parts of a piece.  Only printable ASCII is cut, as Unicode versions can differ."""
+        if self._cut is None or not (piece.isascii() and piece.isprintable()):
+            return [piece]
+        return self._cut.findall(piece.lower() if self._lowers else piece)
+
+    def _learn(self, pieces: dict[str, str], found: dict[str, bytes]) -> None:
+        """Add the ids of new pieces to ``found``, under the name that each has there."""
+        if len(self._parts) > CACHED_PIECES:
+            self._parts.clear()
+        known, cuts = self._parts, {name: self._cuts(piece) for name, piece in pieces.items()}
+        others = []
+        for part in set().union(*cuts.values()).difference(known):
+            if self._cut is None or not (part.isascii() and part.isprintable()):
+                others.append(part)
+            else:  # byte-level tokenizers write a blank as this letter and leave other ASCII marks as they are
+                known[part] = array("I", [t.id for t in self._merge(part.replace(" ", "\u0120"))]).tobytes()
+        if others:
+            self._learn_together(others)
+        found.update((name, b"".join([known[p] for p in parts])) for name, parts in cuts.items())
+
+    def _learn_together(self, parts: list[str]) -> None:
+        """Encode new parts in one call."""
+        ids = self._whole(self._separator.join(parts))
         ends = np.flatnonzero(ids == self._separator_id)
-        if len(ends) != len(words) - 1:  # a word holds the separator
-            self._later.update((w, self._whole(f" {w}").tobytes()) for w in words)
+        if len(ends) != len(parts) - 1:  # a part holds the separator
+            self._parts.update((p, self._whole(p).tobytes()) for p in parts)
             return
         packed, start = ids.tobytes(), 0
-        for word, end in zip(words, [*(ends * 4).tolist(), len(packed)]):
-            self._later[word] = packed[start:end]
+        for part, end in zip(parts, [*(ends * 4).tolist(), len(packed)]):
+            self._parts[part] = packed[start:end]
             start = end + 4
 
     def encode(self, text: str | None) -> bytes:
@@ -77,20 +122,18 @@ class TextEncoder:
         words = set().union(*lines)
         if max(map(len, words)) > LONGEST_CACHED:
             return self._whole(text).tobytes()
-        if len(self._later) > CACHED_PIECES:
-            self._later.clear()
-        if new := words.difference(self._later):
-            self._learn(list(new))
-            if not words <= self._later.keys():  # the cache has just started anew
-                self._learn(list(words))
-        encoded = []
-        for first, *later in lines:
-            if first not in self._first:
-                if len(self._first) >= CACHED_PIECES // 10:
-                    self._first.clear()
-                self._first[first] = self._whole(first).tobytes()
-            encoded.append(self._first[first] + b"".join(map(self._later.__getitem__, later)))
-        return self._break.join(encoded)
+        later, first = self._later, self._first
+        if new := words.difference(later):
+            if len(later) > CACHED_PIECES:
+                later.clear()
+                new = words
+            self._learn({word: f" {word}" for word in new}, later)
+        if new := {line[0] for line in lines}.difference(first):
+            if len(first) > CACHED_PIECES // 4:
+                first.clear()
+                new = {line[0] for line in lines}
+            self._learn({word: word for word in new}, first)
+        return self._break.join([first[line[0]] + b"".join([later[word] for word in line[1:]]) for line in lines])
 
 
 @functools.lru_cache(maxsize=2)
