@@ -27,9 +27,10 @@ from stationrank.llm.storage import new_folder, one_task_each, open_folder, stor
 SMALLEST_REVISIT = 100
 CHUNK = 1 << 20
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 _LONGEST_START = 10
-# The version line, header lines and the empty line that ends them may take this much.
-_LONGEST_HEADER = 1 << 16
+# Bytes of a header that are read at a time.
+_HEADER_STEP = 1 << 16
 _BLOCK_END = b"\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_SCHEMA = pa.schema(
@@ -61,17 +62,16 @@ def record_bytes(record_id: str, url: str | None, payload: bytes, refers_to: str
     return packer.compress(f"WARC/1.1\r\n{lines}\r\n".encode() + block + _BLOCK_END) + packer.flush()
 
 
-def parse_record(data: bytes) -> tuple[dict, int]:
-    """Fields of the record that ``data`` starts with, and its length; raises ``ValueError`` with the reason."""
-    head, found, _ = data[:_LONGEST_HEADER].partition(b"\r\n\r\n")
-    version, *lines = head.decode("utf-8", "replace").split("\r\n")
-    if not found or version not in ("WARC/1.0", "WARC/1.1"):
+def parse_record(data: bytes, place: int = 0) -> tuple[dict, int]:
+    """Fields of the record at ``place``, and where it ends; raises ``ValueError`` with the reason."""
+    start = data.find(b"\r\n\r\n", place) + 4
+    version, *lines = data[place : start - 4].decode("utf-8", "replace").split("\r\n") if start > 3 else [""]
+    if version not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError("no version line or header")
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     size = fields.get("content-length", "")
     if not size.isascii() or not size.isdigit():
         raise ValueError("no length")
-    start = len(head) + 4
     end = start + int(size)
     block = data[start:end]
     if data[end : end + 4] != _BLOCK_END:
@@ -107,12 +107,40 @@ def _member(file: BinaryIO, offset: int) -> tuple[bytes, int]:
     return b"".join(parts), taken
 
 
+def _member_records(data: bytes) -> Iterator[dict]:
+    """The records of a member's content, and a gap for each damaged stretch; raises ``ValueError`` if none is whole."""
+    place, gap, reason, sound = 0, None, "", False
+    while place < len(data):
+        try:
+            record, end = parse_record(data, place)
+        except ValueError as error:
+            gap, reason = (place, str(error)) if gap is None else (gap, reason)
+            following = _VERSION.search(data, place + 1)
+            place = following.start() if following else len(data)
+            continue
+        if gap is not None:
+            yield {"kind": "gap", "reason": f"bytes {gap} to {place} of the member: {reason}"}
+            gap = None
+        yield record
+        place, sound = end, True
+    if not sound:
+        raise ValueError(reason or "an empty member")
+    if gap is not None:
+        yield {"kind": "gap", "reason": f"bytes {gap} to {place} of the member: {reason}"}
+
+
 def _bare(file: BinaryIO, offset: int) -> bytes:
     """A record that is not compressed, with the end of its block."""
     file.seek(offset)
-    head = file.read(_LONGEST_HEADER)
-    size = re.search(rb"(?i)\r\ncontent-length:\s*(\d{1,15})\r\n", head.partition(b"\r\n\r\n")[0] + b"\r\n")
-    needed = head.find(b"\r\n\r\n") + 8 + int(size[1]) if size else 0
+    head, end = b"", -1
+    while end < 0 and (more := file.read(_HEADER_STEP)):
+        checked = max(0, len(head) - 3)
+        head += more
+        end = head.find(b"\r\n\r\n", checked)
+        if any(b":" not in line for line in head[:end].split(b"\r\n")[1:-1]):
+            break
+    size = re.search(rb"(?i)\r\ncontent-length:\s*(\d{1,15})\r\n", head[: end + 2]) if end >= 0 else None
+    needed = end + 8 + int(size[1]) if size else 0
     return head[: needed or None] + (file.read(needed - len(head)) if needed > len(head) else b"")
 
 
@@ -129,7 +157,10 @@ def _next_start(file: BinaryIO, offset: int) -> int | None:
 
 
 def salvage(file: BinaryIO) -> Iterator[dict]:
-    """All whole records of an archive in file order, and a ``gap`` for each stretch of bytes between them."""
+    """All whole records of an archive in file order, and a ``gap`` for each stretch of bytes between them.
+
+    ``offset`` and ``length`` are those of the gzip member, which may hold several records.
+    """
     offset, gap, reason = 0, None, None
     while True:
         file.seek(offset)
@@ -139,11 +170,10 @@ def salvage(file: BinaryIO) -> Iterator[dict]:
         try:
             if start.startswith(b"\x1f\x8b\x08"):
                 data, length = _member(file, offset)
-                record, used = parse_record(data)
-                if used != len(data):
-                    raise ValueError("more than one record in a member")
+                records = list(_member_records(data))
             else:
                 record, length = parse_record(_bare(file, offset))
+                records = [record]
         except (ValueError, zlib.error) as error:
             gap, reason = (offset, str(error)) if gap is None else (gap, reason)
             following = _next_start(file, offset + 1)
@@ -154,7 +184,8 @@ def salvage(file: BinaryIO) -> Iterator[dict]:
         if gap is not None:
             yield {"kind": "gap", "offset": gap, "length": offset - gap, "reason": reason}
             gap = None
-        yield record | {"offset": offset, "length": length}
+        for record in records:
+            yield record | {"offset": offset, "length": length}
         offset += length
     if gap is not None:
         file.seek(0, 2)

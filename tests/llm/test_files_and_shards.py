@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import io
 import zlib
@@ -25,6 +26,16 @@ def test_salvage_skips_damage_and_reports_it():
     assert list(warc.salvage(io.BytesIO(b""))) == []
 
 
+def test_long_headers_and_members_with_several_records():
+    records = [warc.record_bytes(f"urn:page:{i}", f"http://a.b/{'x' * (100_000 if i else 1)}", b"p", None, DATE) for i in range(3)]
+    plain = [zlib.decompress(r, wbits=31) for r in records]
+    damaged = plain[1].replace(b"sha256:", b"sha256:0")  # a digest that is wrong for this test
+    ids = lambda data: [r.get("record_id") for r in warc.salvage(io.BytesIO(data))]
+    assert ids(b"".join(records)) == ids(b"".join(plain)) == ids(gzip.compress(b"".join(plain))) == [f"urn:page:{i}" for i in range(3)]
+    assert ids(gzip.compress(plain[0] + damaged + plain[2])) == ["urn:page:0", None, "urn:page:2"]
+    assert ids(gzip.compress(plain[0] + damaged)) == ["urn:page:0", None] and ids(gzip.compress(damaged)) == [None]
+
+
 def test_archives_store_equal_payloads_once(spark):
     html = [None, "", "ä" * 50, "ä" * 50, "b" * 99, "b" * 99, "<p>" * 40_000, "ä" * 50, "\r\n\r\nWARC/1.1\r\n" * 9]
     pages = spark.createDataFrame([(i, None if i % 2 else f"http://x/{i}", h, "w") for i, h in enumerate(html)], "page_id long, url string, html string, digest string")
