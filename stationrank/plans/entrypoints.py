@@ -311,22 +311,22 @@ def _history(spark: SparkSession, folder: str, dates) -> DataFrame:
     return history.ranks_for_dates(spark, i.readings, i.city_stations, i.baseline, dates)
 
 
+def _stored_ranks(spark: SparkSession, folder: str, job: str, dates) -> DataFrame:
+    """Ranks of ``dates`` in the job's stored table; a rerun also empties dates that have no ranks any more."""
+    dates = list(dates)
+    ranks = materialize(_history(spark, folder, dates))
+    stored = job_store(spark, job).replace_values(ranks, "city_rank", "as_of", dates)
+    return stored.select("as_of", "name", "hotness", "percentile", "percentile_id")
+
+
 def city_rank_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Town ranking at each month end of 2019-12 to 2021-12, stored partitioned by as_of."""
-    store = job_store(spark, "city_rank_monthly")
-    ranks = _history(spark, folder, history.month_ends("2019-12-31", "2021-12-31"))
-    return store.replace_partitions(ranks, "city_rank", ["as_of"], cluster=True).select(
-        "as_of", "name", "hotness", "percentile", "percentile_id"
-    )
+    return _stored_ranks(spark, folder, "city_rank_monthly", history.month_ends("2019-12-31", "2021-12-31"))
 
 
 def city_rank_daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Town ranking for every day of 2020 and 2021, stored partitioned by as_of."""
-    store = job_store(spark, "city_rank_daily_backfill")
-    ranks = _history(spark, folder, history.every_day("2020-01-01", "2021-12-31"))
-    return store.replace_partitions(ranks, "city_rank", ["as_of"], cluster=True).select(
-        "as_of", "name", "hotness", "percentile", "percentile_id"
-    )
+    return _stored_ranks(spark, folder, "city_rank_daily_backfill", history.every_day("2020-01-01", "2021-12-31"))
 
 
 def decile_movers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,20 @@
 """Stored tables: external Parquet tables registered in a catalog database.
 
-Each table lives at ``<root>/<name>`` and is registered as ``<database>.<name>``,
-so its declared schema exists even when it holds no rows.  Writes replace a
-whole table, replace only the partitions present in the new rows, replace one
-named partition even by nothing, append, or store once (keep an existing table,
-or fail on one).
-
-The stored files decide whether a table exists.  A session whose catalog does not
-know them yet registers them when it first asks for the table.
+Each table is registered as ``<database>.<name>``, so its declared schema exists
+even when it holds no rows.  Writes replace a whole table, replace only the
+partitions present in the new rows, replace one named partition even by nothing,
+append, or store once (keep an existing table, or fail on one).
+
+A whole table is replaced by a new version in ``<root>/<name>.versions``, to which
+the table points once all its files are written.  A load that fails or is stopped
+leaves the old rows in place, and a query that is reading them goes on.  Old
+versions stay until an operator removes them.  Partitions are replaced within the
+current version: Spark writes the new files aside and moves them in when the job
+has ended.
+
+The stored files decide whether a table exists and which version counts.  A
+session whose catalog does not know them yet registers them when it asks for the
+table.
 """
 
 from __future__ import annotations
@@ -15,10 +22,12 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from typing import ClassVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _IDENT = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
@@ -36,6 +45,9 @@ def _check_name(name: str) -> str:
 class TableStore:
     """A folder of tables plus the catalog database that names them."""
 
+    # The version that this process's catalog has of each table.
+    _registered: ClassVar[dict[tuple[str, str], str]] = {}
+
     def __init__(self, spark: SparkSession, root: str, database: str = "stationrank"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -50,18 +62,42 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{_check_name(name)}"
 
+    def _version(self, name: str) -> str | None:
+        """Folder of the last version that was written to its end, or None if the table was never replaced."""
+        hadoop, context = self.spark.sparkContext._jvm.org.apache.hadoop.fs, self.spark.sparkContext
+        ends = hadoop.Path(f"{self.path(name)}.versions/*/_SUCCESS")
+        found = ends.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(ends) or []
+        return max((end.getPath().getParent().getName() for end in found), default=None)
+
+    def _register(self, name: str, location: str, schema: T.StructType | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Make the catalog's table point to ``location``; without ``schema`` the files there tell it."""
+        columns = "" if schema is None else "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} {columns} USING parquet {parts} LOCATION '{location}'")
+
+    def _find_partitions(self, name: str) -> None:
+        if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
     def exists(self, name: str) -> bool:
         """Whether the table is in the catalog or has stored files, which are then registered."""
-        if self.spark.catalog.tableExists(self.qualified(name)):
+        version, key = self._version(name), (self.root, self.qualified(name))
+        known = self.spark.catalog.tableExists(self.qualified(name))
+        if known and version == self._registered.get(key):
+            return True
+        location = f"{self.path(name)}.versions/{version}" if version else self.path(name)
+        if known and version:
+            self.drop(name)
+        elif known:
             return True
         try:
-            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
+            self._register(name, location)
+            self._find_partitions(name)
         except AnalysisException as error:
             if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 return False
             raise
-        if any(c.isPartition for c in self.spark.catalog.listColumns(self.qualified(name))):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+        self._registered[key] = version
         return True
 
     def read(self, name: str) -> DataFrame:
@@ -77,21 +113,23 @@ class TableStore:
         """Register an empty typed table if it is missing (rows already stored stay)."""
         if self.exists(name):
             return
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet{parts} "
-            f"LOCATION '{self.path(name)}'"
-        )
+        self._register(name, self.path(name), schema, partition_by)
 
     def replace(
         self, df: DataFrame, name: str, partition_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace the whole table with ``df``; an empty ``df`` leaves an empty typed table."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+        """Replace the whole table with ``df``; an empty ``df`` leaves an empty typed table.
+
+        Until all rows are written, the table keeps its old ones.
+        """
+        last = self._version(name)
+        version = f"v{int(last[1:9]) + 1 if last else 1:08d}-{uuid.uuid4().hex}"
+        location = f"{self.path(name)}.versions/{version}"
+        df.write.partitionBy(*partition_by).parquet(location)
+        self.drop(name)
+        self._register(name, location, df.schema, partition_by)
+        self._find_partitions(name)
+        self._registered[self.root, self.qualified(name)] = version
         return self.read(name)
 
     def replace_partitions(
@@ -99,6 +137,8 @@ class TableStore:
     ) -> DataFrame:
         """Replace only the partitions that ``df`` has rows for; create the table if missing.
 
+        A partition keeps its old rows until the job has written all new ones.
+
         Partition columns go last, in ``partition_by`` order, as the table stores them.
         ``cluster`` gathers each partition's rows into one task first, which writes
         one file per partition instead of one per task; use it only where a
@@ -125,9 +165,14 @@ class TableStore:
         """Replace the partition ``column = value`` by ``df``, which may hold no row; create the table if missing.
 
         ``df`` has the other columns; ``value`` is an integer, a date or a text.
+        Its first row is computed beforehand: only for an empty ``df`` are the old
+        rows removed at once, otherwise they stay until all new ones are written.
         """
         others = [c for c in df.columns if c != column]
         self.create(name, df.select(*others).schema.add(column, _TYPES[type(value)]), [column])
+        if not df.isEmpty():
+            kind = _TYPES[type(value)]
+            return self.replace_partitions(df.select(*others, F.lit(value).cast(kind).alias(column)), name, [column])
         literal = str(value) if isinstance(value, int) else "'" + str(value).replace("'", "''") + "'"
         view = f"_{name}_{uuid.uuid4().hex}"
         df.createOrReplaceTempView(view)
@@ -141,6 +186,18 @@ class TableStore:
             self.spark.catalog.dropTempView(view)
         return self.read(name)
 
+    def replace_values(self, df: DataFrame, name: str, column: str, values: Collection[object]) -> DataFrame:
+        """Replace the partitions of all ``values`` of ``column``; those without rows in ``df`` are emptied.
+
+        ``df`` is read twice and so should be stored.  Each partition is written as one file.
+        """
+        self.replace_partitions(df, name, [column], cluster=True)
+        filled = {row[0] for row in df.select(column).distinct().collect()}
+        stored = {row[0] for row in self.read(name).select(column).distinct().collect()}
+        for value in sorted(stored.intersection(values) - filled):
+            self.replace_partition(df.drop(column).limit(0), name, column, value)
+        return self.read(name)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df``; the table is created from ``df``'s schema when missing."""
         if self.exists(name):

@@ -8,6 +8,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from stationrank.plans import incremental, pipeline
 from stationrank.plans.landed import TableStore
@@ -28,6 +29,8 @@ store.append(spark.createDataFrame([(3, 2021)], "v int, year int"), "kept")
 assert sorted(map(tuple, store.read("kept").collect())) == [(1, 2020), (2, 2021), (3, 2021)]
 store.materialize(spark.range(1), "once", "ignore")
 assert store.read("once").count() == 4
+assert [r.v for r in store.read("whole").collect()] == [2]
+store.replace(spark.createDataFrame([(3,)], "v int"), "whole")
 """
 
 
@@ -48,10 +51,53 @@ def test_another_process_goes_on_with_stored_tables(spark, store, tmp_path):
     store.replace_partitions(spark.createDataFrame([(1, 2020), (2, 2021)], "v int, year int"), "kept", ["year"])
     store.materialize(spark.range(4), "once", "ignore")
     pipeline._commit(store, {2020})
+    for v in (1, 2):
+        store.replace(spark.createDataFrame([(v,)], "v int"), "whole")
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = os.environ | {"PYTHONPATH": os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])}
     done = subprocess.run([sys.executable, "-c", OTHER_SESSION, str(tmp_path)], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
+    assert [r.v for r in store.read("whole").collect()] == [3]
+
+
+def failing(column):
+    """``column``, with an error at its largest value."""
+    return F.when(F.col(column) == 9, F.raise_error(F.lit("stopped"))).otherwise(F.col(column)).cast("int")
+
+
+def test_failed_writes_keep_the_old_rows(spark, store):
+    old = spark.createDataFrame([(1, 2020), (2, 2021)], "v int, year int")
+    bad = spark.createDataFrame([(3, 2020), (9, 2020)], "v int, year int").repartition(2, "v").withColumn("v", failing("v"))
+    for columns in ([], ["year"]):
+        store.replace(old, "t", columns)
+        with pytest.raises(Exception, match="stopped"):
+            store.replace(bad, "t", columns)
+        assert sorted(map(tuple, store.read("t").collect())) == [(1, 2020), (2, 2021)]
+        store.replace(old.where("v = 1"), "t", columns)
+        assert store.read("t").count() == 1
+    store.replace(old, "t", ["year"])
+    with pytest.raises(Exception, match="stopped"):
+        store.replace_partition(bad.drop("year"), "t", "year", 2020)
+    assert sorted(map(tuple, store.read("t").collect())) == [(1, 2020), (2, 2021)]
+
+
+def test_failed_merge_keeps_the_current_values(spark, store):
+    schema = "station_id string, obs_date date, element string, value int, q_flag string, landed_at timestamp, file_name string, line_no long"
+    row = lambda value, n: ("s", dt.date(2020, 1, n), "TMAX", value, None, dt.datetime(2020, 2, 1), "f", n)
+    incremental.merge_latest(store, "latest", spark.createDataFrame([row(1, 1), row(2, 2)], schema))
+    bad = spark.createDataFrame([row(5, 1), row(9, 3)], schema).withColumn("value", failing("value"))
+    with pytest.raises(Exception, match="stopped"):
+        incremental.merge_latest(store, "latest", bad)
+    assert sorted(r.value for r in incremental.current_values(store, "latest").collect()) == [1, 2]
+
+
+def test_requested_dates_without_rows_are_emptied(spark, store):
+    day = lambda n: dt.date(2020, 1, n)
+    rows = lambda *days: spark.createDataFrame([(n, day(n)) for n in days], "v int, as_of date")
+    store.replace_values(rows(1, 2, 3), "ranks", "as_of", [day(1), day(2), day(3)])
+    left = store.replace_values(rows(2), "ranks", "as_of", [day(1), day(2)])
+    assert sorted(r.v for r in left.collect()) == [2, 3]
+    assert store.replace_values(rows(2).limit(0), "ranks", "as_of", [day(n) for n in range(1, 9)]).isEmpty()
 
 
 def test_reload_empties_years_and_withdraws_commits(spark, store):
