@@ -28,6 +28,7 @@ from stationrank.plans import (
     requests,
     revisions,
     transform,
+    value_counts,
     withdrawal,
 )
 from stationrank.plans import place_states as states
@@ -513,14 +514,14 @@ def withdraw_station(spark: SparkSession, folder: str, station_id: str = "GMZ000
 
 
 def baseline_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Baseline built from the 2020 lines landed by the new year, then updated after 2021 and late lines."""
+    """Baseline of the 2020 lines landed by the new year, brought up to date with 2021 and the late lines."""
     land, store = _prepared_store(spark, folder, f"baseline_incremental_{uuid.uuid4().hex[:12]}", upto="mapping")
-    first_cut = land.observation_lines.where(F.col("landed_at") < F.lit(heat.as_date("2021-01-01")))
-    pipeline.store_readings(store, first_cut, [2020])
-    incremental.build_baseline_table(store, "baseline_days", store.read("readings"))
-    pipeline.store_readings(store, land.observation_lines, YEARS_2)
-    readings = store.read("readings").where(F.col("year").isin(list(YEARS_2)))
-    return incremental.update_baseline_table(store, "baseline_days", readings)
+    lines, mapping = land.observation_lines, store.read("city_stations")
+    early = F.coalesce(F.col("landed_at") < F.lit(heat.as_date("2021-01-01")), F.lit(False)) & F.col("file_name").isin(ingest.year_files([2020]))
+    for batch, part in (("landed_2020", lines.where(early)), ("landed_later", lines.where(~early))):
+        readings = ingest.readings_from_lines(part, mapping, YEARS_2)
+        found = value_counts.add_readings(store, "baseline_days", readings, batch, median="baseline_median")
+    return found
 
 
 # --- approximate variants -------------------------------------------------------------

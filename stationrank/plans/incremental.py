@@ -6,10 +6,11 @@
   and replacing those year partitions.  Merging is idempotent, so replaying a
   batch changes nothing, and batches applied in landing order give the same
   table as one pass over all lines.
-* The daily baseline keeps, per day, a fingerprint of the readings it was
-  computed from (row count and an order-independent hash sum).  An update
-  fingerprints the current readings, recomputes the medians of only the days
-  whose fingerprint changed or that are new, and replaces those days.
+* The daily baseline of readings that were changed in place, not only added to,
+  keeps a fingerprint per day of what it was computed from (row count and an
+  order-independent hash sum).  An update fingerprints the current readings and
+  recomputes the medians of only the days whose fingerprint changed or that are
+  new.  Where readings are only added, ``value_counts`` reads less.
 
 Both read and then rewrite the same table, so the new rows are checkpointed
 to the session's checkpoint folder first, which cuts them loose from the
@@ -124,31 +125,3 @@ def _replace_months(store: TableStore, table: str, rows: DataFrame, months: Data
 
 def baseline_rows(store: TableStore, table: str) -> DataFrame:
     return store.read(table).select("obs_date", "baseline_median")
-
-
-def recompute_days(store: TableStore, table: str, readings: DataFrame, days: DataFrame) -> DataFrame:
-    """Recompute the medians of ``days`` from ``readings`` and replace them; other days keep their rows.
-
-    ``days`` holds one ``obs_date`` per row, at most one row per calendar day.
-    """
-    days = cut_lineage(days.select("obs_date").distinct())
-    touched = readings.join(F.broadcast(days), "obs_date", "left_semi")
-    fresh = (
-        touched.groupBy("obs_date")
-        .agg(exact_median("reading").alias("baseline_median"))
-        .join(day_fingerprints(touched), "obs_date")
-        .withColumn("month", F.date_format("obs_date", "yyyy-MM"))
-    )
-    if not store.exists(table):
-        store.replace_partitions(cut_lineage(fresh), table, ["month"])
-        return baseline_rows(store, table)
-    months = days.select(F.date_format("obs_date", "yyyy-MM").alias("month")).distinct()
-    untouched = (
-        store.read(table)
-        .join(F.broadcast(months), "month", "left_semi")
-        .join(F.broadcast(days), "obs_date", "left_anti")
-        .select("obs_date", "baseline_median", "n_rows", "fingerprint", "month")
-    )
-    rows = cut_lineage(untouched.unionByName(fresh.select(*untouched.columns)))
-    _replace_months(store, table, rows, months)
-    return baseline_rows(store, table)

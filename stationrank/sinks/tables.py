@@ -150,15 +150,16 @@ class TableStore:
             ordered = ordered.repartition(*partition_by)
         self.create(name, ordered.schema, partition_by)
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        conf = ordered.sparkSession.conf  # rows of a micro-batch have a session of their own
+        previous = conf.get(key, None)
+        conf.set(key, "dynamic")
         try:
             ordered.write.insertInto(self.qualified(name), overwrite=True)
         finally:
             if previous is None:
-                self.spark.conf.unset(key)
+                conf.unset(key)
             else:
-                self.spark.conf.set(key, previous)
+                conf.set(key, previous)
         return self.read(name)
 
     def replace_partition(self, df: DataFrame, name: str, column: str, value: object) -> DataFrame:
@@ -178,12 +179,12 @@ class TableStore:
         df.createOrReplaceTempView(view)
         columns = ", ".join(f"`{c}`" for c in others)
         try:
-            self.spark.sql(
+            df.sparkSession.sql(
                 f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {literal}) "
                 f"SELECT {columns} FROM {view}"
             )
         finally:
-            self.spark.catalog.dropTempView(view)
+            df.sparkSession.catalog.dropTempView(view)
         return self.read(name)
 
     def replace_values(self, df: DataFrame, name: str, column: str, values: Collection[object]) -> DataFrame:

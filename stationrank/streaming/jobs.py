@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationrank.operators.medians import exact_median
-from stationrank.plans import incremental, ingest
+from stationrank.plans import incremental, ingest, value_counts
 from stationrank.plans.history import rank_history
 from stationrank.plans.requests import answer_lookups, requested_dates
 from stationrank.settings import TMAX_ELEMENT, storage_root
@@ -26,7 +26,7 @@ from stationrank.sources.observations import (
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
-        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("landed_at", T.TimestampNTZType()),
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]
@@ -34,7 +34,7 @@ LINE_SCHEMA = T.StructType(
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
-        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("requested_at", T.TimestampNTZType()),
         T.StructField("city", T.StringType()),
         T.StructField("as_of", T.StringType()),
     ]
@@ -126,14 +126,11 @@ def _batch_readings(batch: DataFrame, city_stations: DataFrame, element: str = T
 
 
 def daily_baseline_handler(store: TableStore, city_stations: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Store a batch's new readings, then recompute the medians of the days it touched."""
+    """Add a batch's readings to the value counts and to the medians of the days it touched."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = incremental.cut_lineage(_batch_readings(batch, city_stations))
-        _append_new(store, "stream_readings", rows, ["file_name", "line_no"], "year")
-        years = rows.select("year").distinct()
-        readings = store.read("stream_readings").join(F.broadcast(years), "year", "left_semi")
-        incremental.recompute_days(store, "baseline_days", readings, rows.select("obs_date"))
+        readings = _batch_readings(batch, city_stations)
+        value_counts.add_readings(store, "baseline_days", readings, f"batch{batch_id}", median="baseline_median")
 
     return handle
 
@@ -172,7 +169,7 @@ def on_time_handler(
         rows = _batch_readings(batch, city_stations).join(
             city_stations.select("station_id", "name"), "station_id"
         )
-        closes = F.date_add(F.col("obs_date"), gap).cast("timestamp")
+        closes = F.date_add(F.col("obs_date"), gap).cast("timestamp_ntz")
         rows = rows.withColumn("on_time", F.col("landed_at") < closes)
         _append_new(store, "stream_town_readings", rows, ["file_name", "line_no"], "year")
         previous, current = _advance_watermark(store, batch, batch_id)
@@ -235,7 +232,3 @@ def rank_lookup_handler(store: TableStore, flags: DataFrame) -> Callable[[DataFr
         _append_new(store, "answers", answers, ["request_id"], "bucket")
 
     return handle
-
-
-def as_of_date(value: str) -> dt.date:
-    return dt.date.fromisoformat(value)
