@@ -72,13 +72,11 @@ def parse_station_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """Every loadable observation line, stored partitioned by year, with the quarantine."""
-    land = Landed(spark, folder)
+    """Every loadable observation line; one write stores them and the rejected lines by status and year."""
     store = job_store(spark, "land_observations")
-    lines = land.observation_lines
-    store.replace(observation_rows(lines), "observations", ["year"])
-    store.replace(ingest.rejected_observation_lines(lines), "quarantine")
-    return store.read("observations")
+    lines = Landed(spark, folder).observation_lines
+    stored = store.replace(ingest.landed_observations(lines), "observations", ["status", "year"])
+    return stored.where(F.col("status") == "loaded").select(*OBSERVATION_COLUMNS)
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:

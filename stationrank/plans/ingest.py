@@ -17,6 +17,7 @@ from stationrank.settings import BOX_HALF_LAT, BOX_HALF_LON, TMAX_ELEMENT, TOWN_
 from stationrank.sources.delimited import COUNT_COLUMN, split_lines
 from stationrank.sources.gazetteer import HEADER_LINE_NO, parse_places, towns
 from stationrank.sources.observations import (
+    OBSERVATION_COLUMNS,
     TOO_MANY_FIELDS,
     classify_observation_lines,
     loadable,
@@ -139,6 +140,26 @@ def rejects_of(tagged: DataFrame) -> DataFrame:
     )
 
 
+def landed_observations(observation_lines: DataFrame) -> DataFrame:
+    """All observation lines from one parse, one row per landed line, with a ``status``.
+
+    ``loaded`` rows have the typed fields and the year of their day; ``rejected``
+    ones have the ``reason``, the ``line`` as it came and the year of their file,
+    or 0 if its name has none.
+    """
+    classified = classify_observation_lines(observation_lines)
+    bad = F.col("reason").isNotNull()
+    year = F.when(bad, F.coalesce(file_year(), F.lit(0))).otherwise(F.year("obs_date"))
+    rows = classified.select(
+        *[c for c in OBSERVATION_COLUMNS if c in classified.columns],
+        "reason",
+        F.when(bad, F.col("line")).alias("line"),
+        F.when(bad, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"),
+        year.alias("year"),
+    )
+    return one_per_landing(rows)
+
+
 def rejected_observation_lines(
     observation_lines: DataFrame, years: Iterable[int] | None = None
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationrank.functions.dates import parse_iso_date
+from stationrank.operators.sizing import broadcast_if_small
 from stationrank.plans.history import rank_history
 
 
@@ -22,7 +23,9 @@ def validate_requests(requests: DataFrame, cities: DataFrame) -> DataFrame:
         parse_iso_date(F.col("as_of")).alias("as_of_date"),
         F.when(trimmed != F.lit(""), trimmed).alias("city_key"),
     )
-    names = cities.where(F.col("name").isNotNull()).select(F.col("name").alias("_known")).distinct()
+    # Only the distinct names are matched with the towns, so no task has to hold all requests for one name.
+    asked = parsed.select(F.col("city_key").alias("_known")).distinct()
+    names = broadcast_if_small(asked.join(cities.select(F.col("name").alias("_known")), "_known", "left_semi"))
     joined = parsed.join(names, parsed["city_key"] == names["_known"], "left")
     status = (
         F.when(F.col("city_key").isNull(), F.lit("no_city"))
@@ -67,6 +70,7 @@ def answer_lookups(requests: DataFrame, ranks: DataFrame) -> DataFrame:
         F.col("as_of").alias("_as_of"), F.col("name").alias("_name"),
         "hotness", "percentile", "percentile_id", F.lit(True).alias("_found"),
     )
+    r = broadcast_if_small(r)
     cond = (asked["as_of_date"] == r["_as_of"]) & (asked["_city"] == r["_name"])
     return asked.join(r, cond, "left").select(
         "request_id",
