@@ -1,11 +1,13 @@
 """Finds training documents that hold test items of a benchmark.
 
-The test items form an inverted index with BM25 weights.  Every passage of every
-document is a query against it.  Block-max WAND returns all items that reach the
-threshold and skips the others by upper bounds, so no item above it is missed.
-Passages that cannot reach it at all are told beforehand, many at a time, by a
-bound from their rarer words.  An item counts as leaked if the passage also holds
-most of the word sequences of its question and of its answer.
+The test items form an inverted index with BM25 weights.  Its terms are pairs of
+neighbouring words, as single words of an item occur all over a large corpus.
+Every passage of every document is a query against it.  Block-max WAND returns all
+items that reach the threshold and skips the others by upper bounds, so no item
+above it is missed.  Its first step, the sum of the upper bounds of a passage's
+terms, is taken for all passages of a text at once; it looks at no item, so its
+time hardly grows with the benchmark.  An item counts as leaked if the passage also holds most
+of the word sequences of its question and of its answer.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationrank.llm.filtering import keep_rows
+from stationrank.llm.storage import stored
 
 # Items whose index is sent to the executors at once; more are searched block by block.
 ITEMS_PER_INDEX = 50_000
 # An item is retrieved if a passage reaches this share of the item's score for itself.
-THRESHOLD = 0.5
+THRESHOLD = 0.4
 # Words of a compared sequence, and the shares of the question's and the answer's that must occur.
 SEQUENCE, QUESTION_SHARE, ANSWER_SHARE = 3, 0.7, 0.5
 K1, B = 1.2, 0.75
 BLOCK = 64
-# The most frequent terms are taken to occur in every passage while they add no more than this to an item's bound.
-ASSUMED = 0.2
-# Bounds (passages times items) that are held at once.
-BOUNDS_AT_ONCE = 4_000_000
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 _WORD = re.compile(r"\w+")
@@ -68,75 +68,92 @@ def overlap(part: set[tuple[str, ...]], passage: set[tuple[str, ...]]) -> float:
     return len(part & passage) / len(part) if part else 1.0
 
 
+def terms_of(text: str | None) -> list[str]:
+    """Pairs of neighbouring words; a text of one word has that word as its term."""
+    found = words(text)
+    return [f"{a} {b}" for a, b in itertools.pairwise(found)] if len(found) > 1 else found
+
+
+@dataclass(frozen=True)
+class ItemStatistics:
+    """Figures over all items, which keep weights the same however the items are split."""
+
+    items: int
+    mean_length: float
+    holders: dict[str, int]
+
+    @classmethod
+    def of(cls, texts: list[str]) -> ItemStatistics:
+        found = [t for t in map(terms_of, texts) if t]
+        return cls(len(found), sum(map(len, found)) / max(1, len(found)), Counter(t for terms in found for t in set(terms)))
+
+
 class ItemIndex:
     """Inverted index of test items; weights are shares of an item's score for itself."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], figures: ItemStatistics | None = None):
         items = [(i, t) for i, t in items if words(t)]
-        bags = [Counter(words(t)) for _, t in items]
+        figures = figures or ItemStatistics.of([t for _, t in items])
         self.ids = [i for i, _ in items]
         self.parts = [_parts(t) for _, t in items]
+        sizes = [len(words(t)) for _, t in items]
         # Items shorter than a sequence are compared with sequences of their own length.
-        self.lengths = {min(SEQUENCE, sum(b.values())) for b in bags}
-        self.longest = max((sum(b.values()) for b in bags), default=1)
-        mean = sum(sum(b.values()) for b in bags) / max(1, len(bags))
-        spread = Counter(w for b in bags for w in b)
+        self.lengths = {min(SEQUENCE, n) for n in sizes}
+        self.longest = max(sizes, default=1)
         postings: dict[str, list[tuple[int, float]]] = {}
-        for number, bag in enumerate(bags):
-            norm = K1 * (1 - B + B * sum(bag.values()) / mean)
-            weights = {w: math.log(1 + (len(bags) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + norm) for w, n in bag.items()}
+        for number, (_, text) in enumerate(items):
+            bag = Counter(terms_of(text))
+            norm = K1 * (1 - B + B * sum(bag.values()) / figures.mean_length)
+            weights = {t: _rarity(figures, t) * n * (K1 + 1) / (n + norm) for t, n in bag.items()}
             own = sum(weights.values())
-            for word, weight in weights.items():
-                postings.setdefault(word, []).append((number, weight / own))
-        self.terms = {w: t + 1 for t, w in enumerate(postings)}
+            for term, weight in weights.items():
+                postings.setdefault(term, []).append((number, weight / own))
+        self.vocabulary = {w: n + 1 for n, w in enumerate(sorted({w for t in postings for w in t.split(" ")}))}
+        keys = {t: self._key(*t.split(" ")) for t in postings}
+        ordered = sorted(postings, key=keys.__getitem__)
+        self.terms = np.array([keys[t] for t in ordered], np.int64)
+        self.has_single_words = any(" " not in t for t in ordered)
         self.postings = [([], [], [])] + [
-            ([n for n, _ in p], [w for _, w in p], [max(w for _, w in p[i : i + BLOCK]) for i in range(0, len(p), BLOCK)]) for p in postings.values()
+            ([n for n, _ in p], [w for _, w in p], [max(w for _, w in p[i : i + BLOCK]) for i in range(0, len(p), BLOCK)]) for p in map(postings.__getitem__, ordered)
         ]
         self.upper = np.array([0.0] + [max(p[2]) for p in self.postings[1:]])
-        self._assume()
-
-    def _assume(self) -> None:
-        """Flat postings of the rarer terms, and what the others add to each item at most."""
-        self.assumed, rare = np.zeros(len(self.ids)), [True] * len(self.postings)
-        for term in sorted(range(len(self.postings)), key=lambda t: -len(self.postings[t][0])):
-            numbers, weights, _ = self.postings[term]
-            if len(numbers) <= 1 or (self.assumed[numbers] + weights).max() > ASSUMED:
-                break
-            self.assumed[numbers] += weights
-            rare[term] = False
-        kept = [p if r else ([], []) for p, r in zip(self.postings, rare)]
-        self.sizes = np.array([len(p[0]) for p in kept])
-        self.firsts = np.cumsum(self.sizes) - self.sizes
-        self.items = np.array([n for p in kept for n in p[0]], np.int64)
-        self.weights = np.array([w for p in kept for w in p[1]])
 
-    def promising(self, texts: list[np.ndarray], threshold: float) -> Iterator[tuple[int, int, int]]:
-        """Text, first and last word of every passage that some item's bound lets reach ``threshold``.
+    def _key(self, first: str, second: str = "") -> int:
+        """Number of a pair, made of those of its words; a single word stands before a 0."""
+        return self.vocabulary[first] * (len(self.vocabulary) + 1) + self.vocabulary.get(second, 0)
+
+    def find_terms(self, found: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Places and numbers of the index's terms in a text's words, by place."""
+        ids = np.fromiter(map(self.vocabulary.get, found, itertools.repeat(0)), np.int64, len(found))
+        places = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+        keys = ids[places] * (len(self.vocabulary) + 1) + ids[places + 1]
+        if self.has_single_words:
+            single = np.flatnonzero(ids)
+            places, keys = np.concatenate([places, single]), np.concatenate([keys, ids[single] * (len(self.vocabulary) + 1)])
+        at = np.minimum(np.searchsorted(self.terms, keys), len(self.terms) - 1)
+        known = self.terms[at] == keys
+        places, at = places[known], at[known]
+        order = np.argsort(places, kind="stable")
+        return places[order], at[order] + 1
+
+    def promising(self, places: np.ndarray, terms: np.ndarray, threshold: float) -> list[tuple[int, set[int]]]:
+        """First word and terms of every passage whose terms' upper bounds reach ``threshold`` together.
 
         Passages are two steps long and a step apart; a step is as long as the
         longest item, so each item lies whole within a passage.
         """
-        steps = [max(1, -(-len(t) // self.longest)) for t in texts]
-        first = np.cumsum([0, *steps])
-        total, terms = int(first[-1]), np.concatenate(texts)
-        step = np.concatenate([f + np.arange(len(t)) // self.longest for f, t in zip(first.tolist(), texts)])
-        pairs = np.unique(step[terms > 0] * len(self.postings) + terms[terms > 0])
-        step, terms = np.divmod(pairs, len(self.postings))
-        sizes = self.sizes[terms]
-        inner = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        found = np.repeat(self.firsts[terms], sizes) + inner
-        bounds = np.bincount(np.repeat(step, sizes) * len(self.ids) + self.items[found], self.weights[found], total * len(self.ids))
-        bounds = bounds.astype(float).reshape(total, len(self.ids))
-        ends = np.isin(np.arange(total), first[1:] - 1)
-        bounds[:-1] += np.where(ends[:-1, None], 0.0, bounds[1:])
-        owner = np.repeat(np.arange(len(texts)), steps)
-        for at in np.flatnonzero((bounds + self.assumed >= threshold - 1e-9).any(axis=1)).tolist():
-            start = (at - int(first[owner[at]])) * self.longest
-            yield int(owner[at]), start, start + 2 * self.longest
+        if not len(places):
+            return []
+        steps, numbers = np.divmod(np.unique(places // self.longest * len(self.postings) + terms), len(self.postings))
+        bounds = np.bincount(steps, self.upper[numbers])
+        bounds[:-1] += bounds[1:]
+        starts = np.flatnonzero(bounds >= threshold - 1e-9)
+        ends = np.searchsorted(steps, starts + 2)
+        return [(s * self.longest, set(numbers[a:b].tolist())) for s, a, b in zip(starts.tolist(), np.searchsorted(steps, starts).tolist(), ends.tolist())]
 
     def above(self, terms: set[int], threshold: float) -> list[tuple[int, float]]:
         """All items whose summed weights over ``terms`` reach ``threshold``, by block-max WAND."""
-        cursors = [[self.postings[t][0][0], 0, t] for t in terms if t]
+        cursors = [[self.postings[t][0][0], 0, t] for t in terms]
         found = []
         while cursors:
             cursors.sort()
@@ -175,34 +192,46 @@ class ItemIndex:
         return found
 
 
+def _rarity(figures: ItemStatistics, term: str) -> float:
+    return math.log(1 + (figures.items - figures.holders[term] + 0.5) / (figures.holders[term] + 0.5))
+
+
 def leaked_items(texts: list[str | None], index: ItemIndex, threshold: float = THRESHOLD) -> Iterator[tuple[int, int, tuple[float, float, float]]]:
     """Number of the text, id of the item, best score and overlaps for each item that some passage of a text holds."""
-    at_once, at = max(1, BOUNDS_AT_ONCE // max(1, len(index.ids))) * index.longest, 0
-    while at < len(texts) and index.ids:
-        chunk, size = [], 0
-        while at + len(chunk) < len(texts) and (not chunk or size < at_once):
-            chunk.append(words(texts[at + len(chunk)]))
-            size += len(chunk[-1]) + index.longest
-        terms = [np.fromiter(map(index.terms.get, c, itertools.repeat(0)), np.int64, len(c)) for c in chunk]
-        leaks: dict[tuple[int, int], tuple[float, float, float]] = {}
-        for number, start, end in index.promising(terms, threshold):
-            retrieved = index.above(set(terms[number][start:end].tolist()), threshold)
-            passage = {s for n in index.lengths for s in _sequences(chunk[number][start:end], n)} if retrieved else set()
+    for number, text in enumerate(texts if index.ids else []):
+        found = words(text)
+        leaks: dict[int, tuple[float, float, float]] = {}
+        for start, terms in index.promising(*index.find_terms(found), threshold):
+            retrieved = index.above(terms, threshold)
+            passage = {s for n in index.lengths for s in _sequences(found[start : start + 2 * index.longest], n)} if retrieved else set()
             for item, score in retrieved:
                 question, answer = (overlap(part, passage) for part in index.parts[item])
                 if question >= QUESTION_SHARE and answer >= ANSWER_SHARE:
-                    leaks[number, item] = max(leaks.get((number, item), (0.0, 0.0, 0.0)), (min(1.0, score), question, answer))
-        yield from ((at + number, index.ids[item], figures) for (number, item), figures in leaks.items())
-        at += len(chunk)
+                    leaks[item] = max(leaks.get(item, (0.0, 0.0, 0.0)), (min(1.0, score), question, answer))
+        yield from ((number, index.ids[item], figures) for item, figures in leaks.items())
+
 
+def _with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [terms_of(t) for t in batch.column(1).to_pylist()]
+        yield pa.record_batch([*batch.columns, pa.array(found, pa.list_(pa.string()))], names=["item_id", "text", "terms"])
 
-def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes that together hold every item with a text, each of about ``ITEMS_PER_INDEX`` items."""
+
+def item_indexes(benchmark: DataFrame, most: int = ITEMS_PER_INDEX) -> Iterator[ItemIndex]:
+    """Indexes that together hold every item with a word, each of about ``most`` items, one at a time.
+
+    Spark counts in how many items each term occurs, over all items.
+    """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text is not null")
-    blocks = max(1, -(-items.count() // ITEMS_PER_INDEX))
+    items = stored(items.mapInArrow(_with_terms, "item_id long, text string, terms array<string>").where(F.size("terms") > 0), "benchmark-items")
+    total, mean = items.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
+    holders = items.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    blocks = max(1, -(-total // most))
     for number in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).collect()
-        yield ItemIndex(sorted((r["item_id"] if r["item_id"] is not None else -1, r["text"]) for r in rows))
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
+        counts = holders.join(block.select(F.explode("terms").alias("term")), "term", "left_semi").collect()
+        rows = [(r["item_id"] if r["item_id"] is not None else -1, r["text"]) for r in block.select("item_id", "text").collect()]
+        yield ItemIndex(sorted(rows), ItemStatistics(total, mean or 1.0, {r["term"]: r["n"] for r in counts}))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -221,7 +250,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = THRESHO
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 2 + [pa.float64()] * 3)], names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    found = [texts.mapInArrow(functools.partial(search, index), FOUND) for index in item_indexes(benchmark)]
+    found = [stored(texts.mapInArrow(functools.partial(search, index), FOUND), "benchmark-leaks") for index in item_indexes(benchmark)]
     return functools.reduce(DataFrame.unionByName, found)
 
 

@@ -6,6 +6,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from stationrank.llm import decontamination, jaccard_join
@@ -80,3 +81,32 @@ def test_items_of_one_or_two_words_are_found():
     index = decontamination.ItemIndex([(1, "Quagga"), (2, "blue whale"), (3, "one item of several more words")])
     texts = ["here a quagga stands by the river", "the blue whale swims", "a whale that is blue", "one item of several more words"]
     assert {(n, item) for n, item, _ in decontamination.leaked_items(texts, index)} == {(0, 1), (1, 2), (3, 3)}
+
+
+def test_search_equals_scoring_every_item_in_every_passage():
+    items = [(i, prose(i, 1 + i % 9, "abc")) for i in range(60)]
+    index = decontamination.ItemIndex(items)
+    texts = [f"{prose(900 + i, 30, 'abc')} {items[i][1]} {prose(700 + i, i, 'abc')}" for i in range(40)] + ["", None, "a"]
+    expected = set()
+    for n, text in enumerate(texts):
+        found = decontamination.words(text)
+        for start in range(0, len(found), index.longest):
+            passage = found[start : start + 2 * index.longest]
+            terms = set(passage) | {" ".join(p) for p in itertools.pairwise(found[start : start + 2 * index.longest + 1])}
+            sequences = {tuple(passage[i : i + k]) for k in (1, 2, 3) for i in range(len(passage) - k + 1)}
+            for number, (item, wording) in enumerate(items):
+                held = {t for t in decontamination.terms_of(wording) if t in terms}
+                score = sum(w for t in held for i, w in zip(*index.postings[np.searchsorted(index.terms, index._key(*t.split(" "))) + 1][:2]) if i == number)
+                question, answer = (decontamination.overlap(p, sequences) for p in decontamination._parts(wording))
+                if score >= decontamination.THRESHOLD and question >= decontamination.QUESTION_SHARE and answer >= decontamination.ANSWER_SHARE:
+                    expected.add((n, item))
+    assert {(n, item) for n, item, _ in decontamination.leaked_items(texts, index)} == expected and len(expected) > 40
+
+
+def test_splitting_the_items_changes_no_score(spark):
+    items = [prose(i, 6 + i % 20) for i in range(30)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(100 + i, 20)} {t.rsplit(maxsplit=1)[0]} {prose(200 + i, 9)}" for i, t in enumerate(items)]  # without the last word
+    whole, split = ({(n, i): f for index in decontamination.item_indexes(benchmark, most) for n, i, f in decontamination.leaked_items(texts, index)} for most in (1000, 7))
+    assert whole.keys() == split.keys() == {(i, i) for i in range(30)}
+    assert all(whole[k] == pytest.approx(split[k]) for k in whole)
