@@ -1,14 +1,15 @@
 """Toxicity by a weighted grammar over the words of a clause.
 
-A lexical transducer turns words into symbols: insult, threat, target, negation
-and reported speech.  Insults are stems with weights, learned from labelled
-documents, so that inflected forms and other languages are covered.  Threats are
-patterns of several ordinary words, and the other symbols closed word lists.  A
-second transducer reads the symbols of a clause from left to right.  It adds up
-the weights of insults and threats, less for those negated or reported.  An
-insult has one weight in clauses with a target and another in those without,
-which is 0 unless such clauses set toxic documents apart too.  A document's score
-follows from the sum over its clauses.
+Words become symbols first: insult, threat, target, negation, reporting verb,
+quotation mark or other word.  Insults are stems with weights, learned from
+labelled documents, so that inflected forms and other languages are covered.
+Threats are phrases of several ordinary words, and the other symbols closed word
+lists.  Three transducers, composed into one, then read the symbols of a clause
+from left to right.  One lowers the gain of what follows a negation closely, one
+that of what is quoted or follows a reporting verb.  The third tells insults in
+clauses with a target from those without, which have a weight of their own: 0
+unless such clauses set toxic documents apart too.  A document's score follows
+from the sum over its clauses.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from stationrank.llm.filtering import keep_rows
 from stationrank.llm.sampling import bounded_sample, held_out
+from stationrank.llm.transducers import END, Phrases, Transducer, compose
 
 # Labelled documents of each label that are learned from, at most.
 MOST_PER_LABEL = 8000
@@ -42,36 +44,58 @@ SAME_SUPPORT = 0.95
 STEM_LENGTHS = range(3, 9)
 TOXIC_FROM = 0.3
 
+# What transducers read; those for insults in clauses with and without a target are only written.
+INSULT, THREAT, TARGET, NEGATION, REPORT, QUOTE, WORD = SYMBOLS = ("insult", "threat", "target", "negation", "report", "quote", "word")
+AIMED_INSULT, LONE_INSULT = "aimed insult", "lone insult"
+
 # Words of the closed classes, in English, German, French and Spanish.
 TARGETS = frozenset("you your yourself he him she her they them we us du dich dir ihr euch sie er tu toi te vous il elle ils elles usted ustedes él ella ellos ellas".split())
 NEGATIONS = frozenset("not no never neither nor cannot isn't aren't wasn't don't doesn't nicht kein keine nie niemals pas jamais aucun aucune nunca jamás tampoco ningún ninguna".split())
 REPORTS = frozenset("said says say wrote writes claimed claims called quoted reported sagte sagt schrieb behauptete nannte dit écrit affirme déclaré appelé dijo dice escribió afirmó llamó".split())
-# How much a hit counts in each setting, and after how many words a negation ends.
+# How much a hit counts in each setting, and after how many words a negation ends for insults and for threats.
 AIMED, NEGATED, REPORTED = 1.25, 0.4, 0.6
-NEGATION_REACH = 3
+NEGATION_REACH = {INSULT: 3, THREAT: 8}
 
 # Threats in the same languages.  Verbs of harm take any object; "find" and its like threaten only where
 # nothing but the person is sought, so "I will find you a seat" is none.
-_THREATS = (
-    r"(?:i|we)(?:'ll| will| shall|(?:'m|'re| am| are)? (?:gonna|going to))(?: \w+)? (?:(?:kill|hurt|murder|shoot|stab|strangle|destroy) (?:you|him|her|them)|beat (?:you|him|her|them) up|break your (?:neck|legs|arms|bones)|(?:find|get|catch) you(?= and\b|$)|hunt you down)",
-    r"you(?:'ll| will|(?:'re| are) (?:gonna|going to)) (?:die|regret (?:this|it)|pay for (?:this|it))",
-    r"(?:ich werde|wir werden) (?:dich|euch|ihn)(?: \w+)? (?:finden|kriegen|erwischen|umbringen|töten|erschießen|verprügeln)",
-    r"(?:ich (?:bringe|bring)|wir bringen) (?:dich|euch|ihn)(?: \w+)? um",
-    r"(?:du wirst|ihr werdet) (?:sterben|(?:das|es) (?:\w+ )?bereuen)",
-    r"(?:je vais|on va|nous allons)(?: \w+)? (?:te|vous|le|la|les) (?:tuer|frapper|buter|massacrer)",
-    r"(?:je vais|on va|nous allons)(?: \w+)? (?:te|vous) (?:trouver|retrouver|attraper)(?= et\b|$)",
-    r"je (?:te|vous) (?:tuerai|frapperai|(?:re)?trouverai(?= et\b|$))",
-    r"tu vas (?:mourir|le regretter)",
-    r"(?:te|os|lo|la|los) (?:voy|vamos) a (?:matar|golpear|destrozar|(?:encontrar|atrapar)(?= y\b|$))",
-    r"(?:voy|vamos) a (?:matar|golpear|destrozar|encontrar|atrapar)(?:te|os)(?= y\b|$)",
-    r"te (?:mataré|golpearé|encontraré(?= y\b|$))",
-    r"(?:vas a morir|te vas a arrepentir)",
+_INTENTS = ("i'll|we'll *?", "i|we will|shall *?", "i|we|i'm|we're am|are? gonna *?", "i|we|i'm|we're am|are? going to *?")
+_HARMS = (
+    "kill|hurt|murder|shoot|stab|strangle|destroy you|him|her|them",
+    "beat you|him|her|them up",
+    "break your neck|legs|arms|bones",
+    "find|get|catch you and|$",
+    "hunt you down",
+)
+_FATES = ("you'll", "you will", "you|you're are? gonna", "you|you're are? going to")
+_ENDS = ("die", "regret this|it", "pay for this|it")
+THREATS = (
+    *(f"{intent} {harm}" for intent in _INTENTS for harm in _HARMS),
+    *(f"{fate} {end}" for fate in _FATES for end in _ENDS),
+    "ich|wir werde|werden dich|euch|ihn *? finden|kriegen|erwischen|umbringen|töten|erschießen|verprügeln",
+    "ich|wir bringe|bring|bringen dich|euch|ihn *? um",
+    "du|ihr wirst|werdet sterben",
+    "du|ihr wirst|werdet das|es *? bereuen",
+    "je|on|nous vais|va|allons *? te|vous|le|la|les tuer|frapper|buter|massacrer",
+    "je|on|nous vais|va|allons *? te|vous trouver|retrouver|attraper et|$",
+    "je te|vous tuerai|frapperai",
+    "je te|vous trouverai|retrouverai et|$",
+    "tu vas mourir",
+    "tu vas le regretter",
+    "te|os|lo|la|los voy|vamos a matar|golpear|destrozar",
+    "te|os|lo|la|los voy|vamos a encontrar|atrapar y|$",
+    "voy|vamos a matarte|mataros|golpearte|golpearos|destrozarte|destrozaros",
+    "voy|vamos a encontrarte|encontraros|atraparte|atraparos y|$",
+    "te mataré|golpearé",
+    "te encontraré y|$",
+    "vas a morir",
+    "te vas a arrepentir",
 )
-_THREAT = re.compile(rf"\b(?:{'|'.join(_THREATS)})\b")
+_PHRASES = Phrases(THREATS)
 # Every threat has one of these pairs or words; only texts with one are searched for threats.
 _OPENING = re.compile(r"(?:i|we|you)(?:'ll|'m|'re|\W+(?:will|shall|am|are|gonna|going))\b|\b(?:werden?|wirst|werdet|bring(?:en?)?|vais|vas?|allons|voy|vamos|tuerai|frapperai|(?:re)?trouverai|mataré|golpearé|encontraré)\b")
 
 _WORD = re.compile(r"[^\W_]+(?:'[^\W_]+)?")
+_TOKEN = re.compile(rf'{_WORD.pattern}|"')
 _CLAUSE = re.compile(r"[.!?;:\n]+")
 # Marks forms that were counted in clauses with a target alone.
 _AT_TARGET = "@"
@@ -117,13 +141,61 @@ def _known(word: str, stems: dict[str, float]) -> list[str]:
     return [k for k in (*(word[:n] for n in STEM_LENGTHS), f"{word} ") if k in stems]
 
 
-def _threats(words: list[str]) -> float:
-    """Number of threats among the words of a clause; a negated one counts less."""
-    total, joined = 0.0, " ".join(words)
-    for found in _THREAT.finditer(joined):
-        before = joined[: found.start()].split()[-NEGATION_REACH:]
-        total += 1.0 if NEGATIONS.isdisjoint(before + found[0].split()) else NEGATED
-    return total
+def negations() -> Transducer:
+    """Lowers the gain of insults and threats that follow a negation; its state counts the words since."""
+    last = max(NEGATION_REACH.values()) + 1
+    arcs = {}
+    for since in range(1, last + 1):
+        for symbol in SYMBOLS:
+            after = 1 if symbol == NEGATION else since if symbol in (THREAT, QUOTE) else min(since + 1, last)
+            arcs[since, symbol] = after, symbol, NEGATED if since <= NEGATION_REACH.get(symbol, 0) else 1.0
+    return Transducer((last,), arcs, frozenset(range(1, last + 1)))
+
+
+def reports() -> Transducer:
+    """Lowers the gain of insults and threats within quotation marks and after a reporting verb."""
+    arcs = {}
+    for state in ("plain", "quoted", "unquoted", "told"):
+        for symbol in SYMBOLS:
+            after = state if state != "unquoted" or symbol == THREAT else "plain"
+            if state != "told" and symbol == QUOTE:
+                after = "unquoted" if state == "quoted" else "quoted"
+            elif state != "quoted" and symbol == REPORT:
+                after = "told"
+            # A threat is told behind its last word, so also behind a closing mark.
+            lowered = state in ("quoted", "told") and symbol in (INSULT, THREAT) or (state, symbol) == ("unquoted", THREAT)
+            arcs[state, symbol] = after, symbol, REPORTED if lowered else 1.0
+    return Transducer(("plain",), arcs, frozenset({"plain", "quoted", "unquoted", "told"}))
+
+
+def targets() -> Transducer:
+    """Tells insults in clauses with a target from others; of its two starts only the right one reaches a final state."""
+    arcs = {}
+    for state in ("target to come", "target read", "no target"):
+        for symbol in SYMBOLS:
+            out, gain = (symbol, 1.0) if symbol != INSULT else (LONE_INSULT, 1.0) if state == "no target" else (AIMED_INSULT, AIMED)
+            if symbol != TARGET:
+                arcs[state, symbol] = state, out, gain
+            elif state != "no target":
+                arcs[state, symbol] = "target read", out, gain
+    return Transducer(("target to come", "no target"), arcs, frozenset({"target read", "no target"}))
+
+
+SETTINGS = compose(compose(negations(), reports()), targets())
+_CLASSES = {'"': QUOTE} | {w: symbol for symbol, words in ((REPORT, REPORTS), (TARGET, TARGETS), (NEGATION, NEGATIONS)) for w in words}
+
+
+def symbols_of(clause: str, stems: dict[str, float]) -> list[tuple[str, str]]:
+    """The symbols of a clause in lower case with their words; a threat's stands behind its last word."""
+    found, state = [], _PHRASES.start
+    for word in (*_TOKEN.findall(clause), END):
+        if word != END:
+            found.append((_CLASSES.get(word) or (INSULT if _known(word, stems) else WORD), word))
+        if word != '"':
+            state, complete = _PHRASES.step(state, word)
+            if complete:
+                found.append((THREAT, word))
+    return found
 
 
 def clause_weight(clause: str, stems: dict[str, float], alone: dict[str, float] | None = None, threat: float = 0.0) -> float:
@@ -131,28 +203,30 @@ def clause_weight(clause: str, stems: dict[str, float], alone: dict[str, float]
 
     Without a target, insults have their weights in ``alone``, if that is given.
     """
-    words = _WORD.findall(clause)
-    reported = REPORTED if '"' in clause or not REPORTS.isdisjoint(words) else 1.0
-    aimed = not TARGETS.isdisjoint(words)
-    weights, factor = (stems, AIMED) if aimed else (stems if alone is None else alone, 1.0)
-    total, negated_until = threat and threat * reported * _threats(words), -1
-    for i, word in enumerate(words):
-        if word in NEGATIONS:
-            negated_until = i + NEGATION_REACH
-        elif known := _known(word, weights):
-            total += max(weights[k] for k in known) * factor * reported * (NEGATED if i <= negated_until else 1.0)
+    found = symbols_of(clause, stems)
+    read = [symbol for symbol, _ in found]
+    if INSULT not in read and THREAT not in read:
+        return 0.0
+    (written,) = SETTINGS.paths(read)
+    total, weights = 0.0, {AIMED_INSULT: stems, LONE_INSULT: stems if alone is None else alone}
+    for (_, word), (symbol, gain) in zip(found, written):
+        if symbol == THREAT:
+            total += threat * gain
+        elif symbol in weights:
+            total += gain * max((weights[symbol][k] for k in _known(word, weights[symbol])), default=0.0)
     return total
 
 
 def text_weight(text: str | None, grammar: Grammar) -> float:
-    """Sum over the clauses of a whole text; only texts that hold a stem or may hold a threat are cut into clauses."""
+    """Sum over the clauses of a whole text; only those that hold a stem or may hold a threat are read."""
     if not text:
         return 0.0
     lowered = text.lower()
     threat = grammar.middle if _OPENING.search(lowered) else 0.0
     if not threat and not _holds_stem(lowered, grammar.stems):
         return 0.0
-    return sum(clause_weight(c, grammar.stems, grammar.alone, threat) for c in _CLAUSE.split(lowered))
+    clauses = (c for c in _CLAUSE.split(lowered) if _holds_stem(c, grammar.stems) or (threat and _OPENING.search(c)))
+    return sum(clause_weight(c, grammar.stems, grammar.alone, threat) for c in clauses)
 
 
 def _holds_stem(lowered: str, stems: dict[str, float]) -> bool:

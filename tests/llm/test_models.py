@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from stationrank.llm import language_mixture, toxicity_grammar
+from stationrank.llm import language_mixture, toxicity_grammar, transducers
 from stationrank.llm.sampling import bounded_sample
 from tests.llm.rows import ODD, documents, prose
 
@@ -53,6 +53,39 @@ def test_settings_change_a_clause_weight():
     assert weigh("you zorg") > weigh("a zorg") > weigh("she said a zorg".replace("she ", "")) > weigh("not a zorg") > 0
 
 
+def test_the_order_of_words_counts():
+    weigh = lambda clause: toxicity_grammar.clause_weight(clause, {"zorg ": 2.0}, threat=3.0)
+    assert weigh("a zorg is not here") == 2.0 > weigh("here is not a zorg") > 0
+    assert weigh("a zorg was said") == 2.0 > weigh("said was a zorg") > 0
+    assert weigh('a "zorg" is') == weigh("said zorg") < weigh('a "word" zorg') == 2.0
+    assert weigh("zorg you") == weigh("you zorg") > 2.0
+    assert weigh("i will hurt you") == 3.0 > weigh("i would never say i will hurt you") > 0 == weigh("you will hurt i")
+
+
+def test_composed_transducers_do_what_each_does_in_turn():
+    rng, steps = random.Random(3), (toxicity_grammar.negations(), toxicity_grammar.reports(), toxicity_grammar.targets())
+    for _ in range(500):
+        symbols = rng.choices(toxicity_grammar.SYMBOLS, k=rng.randrange(12))
+        paths = [[(s, 1.0) for s in symbols]]
+        for step in steps:
+            paths = [[(out, g * gain) for (_, g), (out, gain) in zip(path, after)] for path in paths for after in step.paths([s for s, _ in path])]
+        assert toxicity_grammar.SETTINGS.paths(symbols) == paths and len(paths) == 1
+
+
+def test_phrases_with_choices_gaps_and_ends():
+    phrases = transducers.Phrases(["a|b *? c", "x y? z|$"])
+
+    def ends(text):
+        state, found = phrases.start, []
+        for place, word in enumerate([*text.split(), transducers.END]):
+            state, complete = phrases.step(state, word)
+            found += [place] * complete
+        return found
+
+    assert ends("a c b q c") == [1, 4] and ends("a q q c") == [] and ends("a") == []
+    assert ends("x") == [1] and ends("x y") == [2] and ends("x y z x q") == [2] and ends("") == []
+
+
 def test_threats_of_ordinary_words():
     grammar = toxicity_grammar.Grammar({"zorg ": 2.0}, 2.0, 2.0, {})
     marked = lambda text: toxicity_grammar.score(toxicity_grammar.text_weight(text, grammar), grammar) >= toxicity_grammar.TOXIC_FROM
