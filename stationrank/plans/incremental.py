@@ -2,8 +2,8 @@
 
 * The current-value table keeps, per station, day and element, the latest
   landed value.  A batch is merged by recomputing the latest row of only the
-  years the batch touches, from the stored rows of those years and the batch,
-  and replacing those year partitions.  Merging is idempotent, so replaying a
+  months the batch touches, from the stored rows of those months and the batch,
+  and replacing those partitions.  Merging is idempotent, so replaying a
   batch changes nothing, and batches applied in landing order give the same
   table as one pass over all lines.
 * The daily baseline of readings that were changed in place, not only added to,
@@ -40,20 +40,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
 
 def merge_latest(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
-    """Merge observation rows into the current-value table (partitioned by year)."""
+    """Merge observation rows into the current-value table (partitioned by the month of observation)."""
     rows = batch.select(*LATEST_KEY, "value", "q_flag", *LATEST_ORDER).withColumn(
-        "year", F.year("obs_date")
+        "month", F.date_format("obs_date", "yyyyMM").cast("int")
     )
     if store.exists(table):
         current = store.read(table)
-        touched = rows.select("year").distinct()
-        kept = current.join(F.broadcast(touched), "year", "left_semi").select(
-            *LATEST_KEY, "value", "q_flag", *LATEST_ORDER, "year"
+        touched = rows.select("month").distinct()
+        kept = current.join(F.broadcast(touched), "month", "left_semi").select(
+            *LATEST_KEY, "value", "q_flag", *LATEST_ORDER, "month"
         )
         rows = kept.unionByName(rows)
-    merged = latest_per_key(rows, list(LATEST_KEY) + ["year"], list(LATEST_ORDER))
+    merged = latest_per_key(rows, list(LATEST_KEY) + ["month"], list(LATEST_ORDER))
     merged = cut_lineage(merged)
-    store.replace_partitions(merged, table, ["year"])
+    store.replace_partitions(merged.hint("rebalance", F.col("month")), table, ["month"])
     return current_values(store, table)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationrank.operators.medians import exact_median
-from stationrank.plans import incremental, ingest, value_counts
+from stationrank.plans import incremental, value_counts
 from stationrank.plans.history import rank_history
 from stationrank.plans.requests import answer_lookups, requested_dates
 from stationrank.settings import TMAX_ELEMENT, storage_root
@@ -31,6 +31,8 @@ LINE_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
+# What identifies a landed line.
+LINE_KEY = ("file_name", "line_no")
 REQUEST_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.LongType()),
@@ -69,27 +71,19 @@ def run_stream(
     return writer.start()
 
 
-def _new_keys_only(store: TableStore, table: str, rows: DataFrame, key: list[str], prune: str | None) -> DataFrame:
-    """Rows whose key is not stored yet, so repeating a batch adds nothing.
+def _append_new(store: TableStore, table: str, rows: DataFrame, partition: str) -> None:
+    """Append landed lines that are not stored yet, so that repeating a batch adds nothing.
 
-    Stored keys are looked up only where the batch could collide (its values
-    of ``prune``, a partition column), and only the batch's keys are compared.
+    A line that was recorded twice has one landing time.  So only stored lines of
+    the batch's landing months are looked up, however large the table has grown.
     """
-    if not store.exists(table):
-        return rows
-    stored = store.read(table)
-    if prune:
-        stored = stored.join(F.broadcast(rows.select(prune).distinct()), prune, "left_semi")
-    seen = stored.select(*key).join(rows.select(*key), key, "left_semi")
-    return rows.join(seen, key, "left_anti")
-
-
-def _append_new(store: TableStore, table: str, rows: DataFrame, key: list[str], partition: str) -> None:
-    rows = incremental.cut_lineage(rows)
-    fresh = _new_keys_only(store, table, rows, key, partition)
+    landed = F.date_format("landed_at", "yyyyMM").cast("int")
     others = [c for c in rows.columns if c != partition]
-    store.create(table, rows.select(*others, partition).schema, [partition])
-    fresh.select(*others, partition).write.insertInto(store.qualified(table))
+    rows = incremental.cut_lineage(rows.select(*others, partition, landed.alias("landed_month")))
+    months = [row[0] for row in rows.select("landed_month").distinct().collect()]
+    store.create(table, rows.schema, [partition, "landed_month"])
+    seen = store.read(table).where(F.col("landed_month").isin(months)).select(*LINE_KEY)
+    rows.join(seen, list(LINE_KEY), "left_anti").select(*rows.columns).write.insertInto(store.qualified(table))
 
 
 def land_observations_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
@@ -97,11 +91,12 @@ def land_observations_handler(store: TableStore) -> Callable[[DataFrame, int], N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = observation_rows(batch)
-        _append_new(store, "observations", rows, ["file_name", "line_no"], "year")
-        bad = ingest.rejected_observation_lines(batch).withColumn(
+        _append_new(store, "observations", rows, "year")
+        bad = classify_observation_lines(batch).where("reason is not null")
+        bad = one_per_landing(bad.select(*LINE_KEY, "landed_at", "reason", "line")).withColumn(
             "year", F.coalesce(F.regexp_extract("file_name", r"(\d{4})", 1).try_cast("int"), F.lit(0))
         )
-        _append_new(store, "quarantine", bad, ["file_name", "line_no"], "year")
+        _append_new(store, "quarantine", bad, "year")
 
     return handle
 
@@ -171,21 +166,20 @@ def on_time_handler(
         )
         closes = F.date_add(F.col("obs_date"), gap).cast("timestamp_ntz")
         rows = rows.withColumn("on_time", F.col("landed_at") < closes)
-        _append_new(store, "stream_town_readings", rows, ["file_name", "line_no"], "year")
+        _append_new(store, "stream_town_readings", rows, "year")
         previous, current = _advance_watermark(store, batch, batch_id)
         if current is None:
             return
         last_closed = current.date() - dt.timedelta(days=gap)
-        cond = F.col("obs_date") <= F.lit(last_closed)
+        closed_before = previous.date() - dt.timedelta(days=gap) if previous is not None else dt.date.min
+        window = (F.col("obs_date") <= F.lit(last_closed)) & F.col("year").between(closed_before.year, last_closed.year)
         if previous is not None:
-            cond = cond & (F.col("obs_date") > F.lit(previous.date() - dt.timedelta(days=gap)))
-        closing = store.read("stream_town_readings").where(
-            cond & F.col("on_time") & F.col("year").between(1, last_closed.year)
-        )
+            window = window & (F.col("obs_date") > F.lit(closed_before))
+        closing = store.read("stream_town_readings").where(window & F.col("on_time"))
         medians = closing.groupBy("obs_date", "name").agg(exact_median("reading").alias("city_median"))
         medians = medians.withColumn("year", F.year("obs_date"))
         if store.exists("town_medians"):
-            emitted = store.read("town_medians").select(F.col("obs_date").alias("_d"), F.col("name").alias("_n"))
+            emitted = store.read("town_medians").where(window).select(F.col("obs_date").alias("_d"), F.col("name").alias("_n"))
             medians = medians.join(
                 emitted, (medians["obs_date"] == emitted["_d"]) & medians["name"].eqNullSafe(emitted["_n"]),
                 "left_anti",
@@ -214,7 +208,12 @@ def on_time_city_medians(store: TableStore) -> DataFrame:
 
 
 def rank_lookup_handler(store: TableStore, flags: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Answer a batch of requests against rankings of the dates it asks for (each request once)."""
+    """Answer a batch of requests against rankings of the dates it asks for.
+
+    A request lands once, and a batch that runs again replaces its own answers, so
+    each request is answered once.  The table belongs to the stream's checkpoint:
+    a new checkpoint needs a new table, since it numbers its batches anew.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = incremental.cut_lineage(batch)
@@ -226,9 +225,7 @@ def rank_lookup_handler(store: TableStore, flags: DataFrame) -> Callable[[DataFr
             )
         else:
             ranks = rank_history(flags, dates, last)
-        answers = answer_lookups(batch, ranks).withColumn(
-            "bucket", (F.col("request_id") % 64).cast("int")
-        )
-        _append_new(store, "answers", answers, ["request_id"], "bucket")
+        answers = answer_lookups(batch, ranks).withColumn("batch", F.lit(batch_id).cast("int"))
+        store.replace_partitions(answers, "answers", ["batch"])
 
     return handle
