@@ -11,12 +11,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from stationrank.operators.medians import exact_median
+from stationrank.operators.sizing import broadcast_if_small
 from stationrank.plans import incremental, value_counts
 from stationrank.plans.history import rank_history
+from stationrank.plans.ingest import landed_observations
 from stationrank.plans.requests import answer_lookups, requested_dates
 from stationrank.settings import TMAX_ELEMENT, storage_root
 from stationrank.sinks.tables import TableStore
 from stationrank.sources.observations import (
+    OBSERVATION_COLUMNS,
     classify_observation_lines,
     loadable,
     observation_rows,
@@ -74,26 +77,32 @@ def run_stream(
 def _append_new(store: TableStore, table: str, rows: DataFrame, partition: str) -> None:
     """Append landed lines that are not stored yet, so that repeating a batch adds nothing.
 
-    A line that was recorded twice has one landing time.  So only stored lines of
-    the batch's landing months are looked up, however large the table has grown.
+    ``rows`` is read more than once and so should be stored.  A line that was
+    recorded twice has one landing time.  So only stored lines of the batch's
+    landing days are looked up, however large the table has grown.
     """
     landed = F.date_format("landed_at", "yyyyMM").cast("int")
     others = [c for c in rows.columns if c != partition]
-    rows = incremental.cut_lineage(rows.select(*others, partition, landed.alias("landed_month")))
-    months = [row[0] for row in rows.select("landed_month").distinct().collect()]
+    rows = rows.select(*others, partition, landed.alias("landed_month"))
+    day = F.to_date("landed_at")
+    first, last = rows.agg(F.min(day), F.max(day)).first()
     store.create(table, rows.schema, [partition, "landed_month"])
-    seen = store.read(table).where(F.col("landed_month").isin(months)).select(*LINE_KEY)
-    rows.join(seen, list(LINE_KEY), "left_anti").select(*rows.columns).write.insertInto(store.qualified(table))
+    if first is not None:
+        months = F.col("landed_month").between(first.year * 100 + first.month, last.year * 100 + last.month)
+        days = (F.col("landed_at") >= F.lit(first)) & (F.col("landed_at") < F.lit(last + dt.timedelta(days=1)))
+        seen = store.read(table).where(months & days).select(*LINE_KEY)
+        rows = rows.join(broadcast_if_small(seen), list(LINE_KEY), "left_anti").select(*rows.columns)
+    rows.write.insertInto(store.qualified(table))
 
 
 def land_observations_handler(store: TableStore) -> Callable[[DataFrame, int], None]:
-    """Append a batch's typed observation rows and quarantine its lines with invalid dates."""
+    """Append a batch's typed observation rows and quarantine its rejected lines, both from one parse."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = observation_rows(batch)
-        _append_new(store, "observations", rows, "year")
-        bad = classify_observation_lines(batch).where("reason is not null")
-        bad = one_per_landing(bad.select(*LINE_KEY, "landed_at", "reason", "line")).withColumn(
+        rows = incremental.cut_lineage(landed_observations(batch))
+        loaded = F.col("status") == "loaded"
+        _append_new(store, "observations", rows.where(loaded).select(*OBSERVATION_COLUMNS), "year")
+        bad = rows.where(~loaded).select(*LINE_KEY, "landed_at", "reason", "line").withColumn(
             "year", F.coalesce(F.regexp_extract("file_name", r"(\d{4})", 1).try_cast("int"), F.lit(0))
         )
         _append_new(store, "quarantine", bad, "year")
