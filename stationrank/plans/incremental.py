@@ -45,6 +45,7 @@ def merge_latest(store: TableStore, table: str, batch: DataFrame) -> DataFrame:
         "month", F.date_format("obs_date", "yyyyMM").cast("int")
     )
     if store.exists(table):
+        rows = cut_lineage(latest_per_key(rows, [*LATEST_KEY, "month"], LATEST_ORDER))
         current = store.read(table)
         touched = rows.select("month").distinct()
         kept = current.join(F.broadcast(touched), "month", "left_semi").select(

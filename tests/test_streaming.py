@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from stationrank.plans.landed import job_store
 from stationrank.streaming import jobs
 
@@ -53,3 +55,23 @@ def test_a_repeated_batch_of_lookups_answers_once(spark):
     for number, rows in ((0, first), (1, second), (1, second), (0, first)):
         handler(spark.createDataFrame(rows, jobs.REQUEST_SCHEMA), number)
     assert sorted((r.request_id, r.found) for r in store.read("answers").collect()) == [(1, True), (2, False), (3, False)]
+
+
+def test_a_batch_is_read_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    counted_line = F.udf(counted, "string")
+    # Made-up lines of two batches, one line with an impossible date.
+    line = lambda n, day: ("by_year/2020.csv.gz", dt.datetime(2020, 1, n), n, f"A,202001{day:02d},TMAX,{n},,,E,")
+    batches = [spark.createDataFrame(rows, jobs.LINE_SCHEMA).withColumn("line", counted_line("line"))
+               for rows in ([line(1, 1), line(2, 40)], [line(3, 1), line(4, 2)])]
+    for make in (jobs.land_observations_handler, jobs.latest_upsert_handler):
+        handler = make(job_store(spark, f"stream_test_{uuid.uuid4().hex[:8]}"))
+        before = reads.value
+        for number, batch in enumerate(batches):
+            handler(batch, number)
+        assert reads.value - before == 4, make.__name__
