@@ -169,12 +169,11 @@ def on_time_handler(
     gap = close_after_days + 1
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = incremental.cut_lineage(batch)
         rows = _batch_readings(batch, city_stations).join(
             city_stations.select("station_id", "name"), "station_id"
         )
         closes = F.date_add(F.col("obs_date"), gap).cast("timestamp_ntz")
-        rows = rows.withColumn("on_time", F.col("landed_at") < closes)
+        rows = incremental.cut_lineage(rows.withColumn("on_time", F.col("landed_at") < closes))
         _append_new(store, "stream_town_readings", rows, "year")
         previous, current = _advance_watermark(store, batch, batch_id)
         if current is None:
