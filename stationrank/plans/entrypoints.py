@@ -8,6 +8,7 @@ read back.  Parameters default to the values the project's reports use.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -469,8 +470,8 @@ def sql_transform(spark: SparkSession, folder: str) -> DataFrame:
 LANDING_BATCH_ENDS = ("2020-01-01", "2021-01-01")
 
 
-def _landing_batches(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """Observation rows split by the time they landed."""
+def _landing_batches(spark: SparkSession, folder: str, columns: Sequence[str] = OBSERVATION_COLUMNS) -> list[DataFrame]:
+    """Observation rows with the named columns, split by the time they landed."""
     lines = Landed(spark, folder).observation_lines
     bounds = [None, *[heat.as_date(d) for d in LANDING_BATCH_ENDS], None]
     batches = []
@@ -480,7 +481,7 @@ def _landing_batches(spark: SparkSession, folder: str) -> list[DataFrame]:
             cond = cond & (F.col("landed_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("landed_at") < F.lit(hi))
-        batches.append(observation_rows(lines.where(cond)))
+        batches.append(observation_rows(lines.where(cond), columns))
     return batches
 
 
@@ -496,7 +497,8 @@ def latest_observation_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def observation_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every value an observation has had, with its period, from a log stored in landing batches (last one twice)."""
     store = job_store(spark, f"observation_history_{uuid.uuid4().hex[:12]}")
-    batches = [(f"batch-{i}", rows) for i, rows in enumerate(_landing_batches(spark, folder))]
+    columns = [*revisions.KEY, "landed_at", "value", "q_flag"]
+    batches = [(f"batch-{i}", rows) for i, rows in enumerate(_landing_batches(spark, folder, columns))]
     for name, rows in [*batches, batches[-1]]:
         revisions.add_batch(store, "observation_log", rows, name)
     return revisions.versions(store.read("observation_log"))

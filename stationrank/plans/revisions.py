@@ -25,7 +25,11 @@ def landed_values(observations: DataFrame) -> DataFrame:
 
 def add_batch(store: TableStore, table: str, observations: DataFrame, batch: str) -> None:
     """Store a batch of observation rows under its name, replacing what that batch held before."""
-    store.replace_partition(landed_values(observations), table, "batch", batch)
+    rows = landed_values(observations).persist()  # whether there are any is asked before they are written
+    try:
+        store.replace_partition(rows, table, "batch", batch)
+    finally:
+        rows.unpersist()
 
 
 def versions(log: DataFrame) -> DataFrame:
@@ -33,11 +37,12 @@ def versions(log: DataFrame) -> DataFrame:
 
     ``valid_to`` is the start of the next version and NULL for the current one.
     NULL is a value like any other, in keys too.  A key is one station, day and
-    element, so a window partition holds the few times that one was sent.
+    element, so a window partition holds the few times that one was sent.  All
+    steps use the rows as they are dealt out by key once.
     """
     by_time = Window.partitionBy(*KEY).orderBy("landed_at")
     same = F.col("value").eqNullSafe(F.lag("value").over(by_time)) & F.col("q_flag").eqNullSafe(F.lag("q_flag").over(by_time))
-    starts = landed_values(log).withColumn("_same", same & (F.row_number().over(by_time) > 1)).where(~F.col("_same"))
+    starts = landed_values(log.repartition(*KEY)).withColumn("_same", same & (F.row_number().over(by_time) > 1)).where(~F.col("_same"))
     return starts.select(
         *KEY,
         F.row_number().over(by_time).alias("version"),

@@ -60,3 +60,10 @@ def test_withdrawn_station_leaves_no_trace(spark):
     for _ in range(2):
         withdraw_station(store, gone)
         assert snapshot(store) == snapshot(clean) != before
+
+
+def test_versions_deal_out_the_log_once(spark):
+    log = spark.createDataFrame([("A", DAY, "TMAX", _at(n), "f", n, float(n), None) for n in range(3)], ROW)
+    found = revisions.versions(log)
+    assert found.count() == 3
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
