@@ -84,27 +84,28 @@ def first_per_key(df: DataFrame, key: list[str], order: list[Column]) -> DataFra
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def radius_pairs(
-    points: DataFrame,
+def own_cell(points: DataFrame, size: float, cols: tuple[str, str] = ("latitude", "longitude")) -> DataFrame:
+    """The placed rows with the grid cell of ``size`` degrees they lie in, as ``_cell_y`` and ``_cell_x``."""
+    y, x = (F.col(c) for c in cols)
+    return points.where(y.isNotNull() & x.isNotNull()).select("*", _cell(y, size).alias(_CY), _cell(_on_globe(x), size).alias(_CX))
+
+
+def cells_within(
     centres: DataFrame,
     radius_km: float,
-    point_cols: tuple[str, str] = ("latitude", "longitude"),
-    centre_cols: tuple[str, str] = ("lat", "lon"),
+    size: float,
+    cols: tuple[str, str] = ("latitude", "longitude"),
     earth_radius_km: float = EARTH_RADIUS_KM,
 ) -> DataFrame:
-    """Every (point, centre) pair within ``radius_km`` great-circle distance, with ``distance_km``.
+    """The placed rows once for each grid cell of ``size`` degrees that may hold a point within ``radius_km``.
 
-    The grid is a superset filter: latitude reach is the arc ``radius / R`` and
-    longitude reach widens by the cosine of the centre's latitude (bounded from
-    the haversine inequality), each padded slightly; the exact haversine test
-    decides.  Pairs on both sides of longitude 180 are found too.
+    Latitude reach is the arc ``radius / R`` and longitude reach widens by the
+    cosine of the centre's latitude (bounded from the haversine inequality),
+    each padded slightly.  Cells beyond longitude 180 are those on its other side.
     """
-    py, px = (F.col(c) for c in point_cols)
-    cy, cx = (F.col(c) for c in centre_cols)
+    cy, cx = (F.col(c) for c in cols)
     arc = radius_km / earth_radius_km
-    reach_lat = math.degrees(arc) * 1.001 + 1e-9
-    size_y = max(reach_lat, 1e-6)
-    size_x = size_y
+    reach_lat = reach_degrees(radius_km, earth_radius_km)
     # sin(dlon / 2) <= sin(arc / 2) / sqrt(cos(phi1) * cos(|phi1| + arc))
     far_cos = F.cos(F.least(F.radians(F.abs(cy)) + F.lit(arc), F.lit(math.pi / 2)))
     near_cos = F.cos(F.radians(cy))
@@ -112,17 +113,36 @@ def radius_pairs(
     reach_lon = F.when(
         ratio >= F.lit(1.0), F.lit(180.0)
     ).otherwise(F.degrees(F.lit(2.0) * F.asin(ratio)) * F.lit(1.001) + F.lit(1e-9))
-    p = points.where(py.isNotNull() & px.isNotNull()).select(
-        "*", _cell(py, size_y).alias(_CY), _cell(_on_globe(px), size_x).alias(_CX)
-    )
-    c = (
+    return (
         centres.where(cy.isNotNull() & cx.isNotNull())
-        .select("*", _cells(cy - F.lit(reach_lat), cy + F.lit(reach_lat), size_y).alias(_CY))
-        .select("*", _lon_cells(_on_globe(cx), reach_lon, size_x).alias(_CX))
+        .select("*", _cells(cy - F.lit(reach_lat), cy + F.lit(reach_lat), size).alias(_CY))
+        .select("*", _lon_cells(_on_globe(cx), reach_lon, size).alias(_CX))
     )
-    dist = haversine_km(py, px, cy, cx, earth_radius_km)
+
+
+def reach_degrees(radius_km: float, earth_radius_km: float = EARTH_RADIUS_KM) -> float:
+    """Degrees of latitude that cover ``radius_km``, padded slightly."""
+    return math.degrees(radius_km / earth_radius_km) * 1.001 + 1e-9
+
+
+def radius_pairs(
+    points: DataFrame,
+    centres: DataFrame,
+    radius_km: float,
+    point_cols: tuple[str, str] = ("latitude", "longitude"),
+    centre_cols: tuple[str, str] = ("lat", "lon"),
+    earth_radius_km: float = EARTH_RADIUS_KM,
+) -> DataFrame:
+    """Every (point, centre) pair within ``radius_km`` great-circle distance, with ``distance_km``.
+
+    The grid is a superset filter; the exact haversine test decides.  Pairs on
+    both sides of longitude 180 are found too.
+    """
+    size = max(reach_degrees(radius_km, earth_radius_km), 1e-6)
+    dist = haversine_km(*(F.col(c) for c in (*point_cols, *centre_cols)), earth_radius_km)
     return (
-        p.join(c, [_CY, _CX])
+        own_cell(points, size, point_cols)
+        .join(cells_within(centres, radius_km, size, centre_cols, earth_radius_km), [_CY, _CX])
         .withColumn("distance_km", dist)
         .where(F.col("distance_km") <= F.lit(radius_km))
         .drop(_CY, _CX)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stationrank.functions.dates import window_start
 from stationrank.operators.medians import exact_median
+from stationrank.operators.neighbours import neighbour_medians
 from stationrank.operators.sizing import broadcast_if_small, materialize
-from stationrank.operators.spatial import radius_pairs
 from stationrank.plans.heat import DEFAULT_AS_OF, as_date, city_daily, trailing_window
 from stationrank.settings import MISSING_MARKER, TMAX_ELEMENT, WINDOW_MONTHS
 from stationrank.sources.observations import classify_observation_lines, loadable, one_per_landing
@@ -60,20 +60,8 @@ def neighbour_check(observations: DataFrame, station_list: DataFrame, radius_km:
     """
     rows = observations.where(F.col("element") == TMAX_ELEMENT).select("station_id", "obs_date", measured("value").alias("value"))
     values = rows.where(F.col("value").isNotNull()).groupBy("station_id", "obs_date").agg(exact_median("value").alias("station_value"))
-    values = materialize(values)
-    here = materialize(station_positions(station_list))
-    there = here.select(F.col("station_id").alias("neighbour"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
-    pairs = radius_pairs(here, there, radius_km).where(F.col("station_id") != F.col("neighbour")).select("station_id", "neighbour")
-    around = (
-        values.select(F.col("station_id").alias("neighbour"), "obs_date", F.col("station_value").alias("value"))
-        .join(pairs, "neighbour")
-        .groupBy("station_id", "obs_date")
-        .agg(exact_median("value").alias("neighbour_median"), F.count("value").alias("n_neighbours"))
-    )
-    return values.join(around, ["station_id", "obs_date"]).select(
-        "station_id", "obs_date", "station_value", "neighbour_median", "n_neighbours",
-        (F.col("station_value") - F.col("neighbour_median")).alias("departure"),
-    )
+    around = neighbour_medians(values, materialize(station_positions(station_list)), radius_km)
+    return around.withColumn("departure", F.col("station_value") - F.col("neighbour_median"))
 
 
 def complete_town_days(

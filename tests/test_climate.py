@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 import statistics
 
@@ -28,6 +29,38 @@ def test_neighbours_across_the_date_line_and_the_pole(spark):
     }
 
 
+def rows_made(df):
+    """Most rows that one step of an executed plan has passed on."""
+    left, most = [df._jdf.queryExecution().executedPlan()], 0
+    while left:
+        node = left.pop()
+        rows = node.metrics().get("numOutputRows")
+        most = max(most, rows.get().value() if rows.isDefined() else 0)
+        kind = node.getClass().getSimpleName()
+        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+        left += inner + [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+def test_neighbours_in_a_dense_region_equal_brute_force_without_a_row_per_pair(spark):
+    draw = random.Random(5)
+    placed = {f"s{i}": (50 + draw.random() * 0.6, 8 + draw.random() * 0.6) for i in range(60)}
+    values = {(s, DAY + dt.timedelta(d)): float(draw.randrange(300)) for s in placed for d in range(4) if draw.random() < 0.8}
+    got = climate.neighbour_check(
+        spark.createDataFrame([(s, d, "TMAX", v) for (s, d), v in values.items()], ROW),
+        spark.createDataFrame([(s, *at, "f", i) for i, (s, at) in enumerate(placed.items())], STATION),
+    )
+
+    def km(a, b):
+        (p, x), (q, y) = (map(math.radians, placed[s]) for s in (a, b))
+        return 12742 * math.asin(math.sqrt(math.sin((p - q) / 2) ** 2 + math.cos(p) * math.cos(q) * math.sin((x - y) / 2) ** 2))
+
+    around = {k: [v for (s, d), v in values.items() if d == k[1] and s != k[0] and km(s, k[0]) <= 50] for k in values}
+    expected = {(*k, values[k], statistics.median(a), len(a), values[k] - statistics.median(a)) for k, a in around.items() if a}
+    assert {tuple(r) for r in got.collect()} == expected
+    assert rows_made(got) < 10 * len(values) < sum(map(len, around.values()))
+
+
 def test_monthly_climate_by_hand(spark):
     texts = [
         "S1,20210105,TMAX,50", "S2,20210105,TMAX,70", "S1,20210106,TMAX,-9999", "S1,20210107,TMAX,20",
