@@ -1,12 +1,12 @@
-"""Token ids of whole texts, encoded word by word through a bounded cache.
-
-Byte-pair tokenizers cut a text before they merge anything, and a single blank
-or line break between two other characters is always such a cut.  A text is
-therefore encoded piece by piece, and a piece met before costs one dictionary
-lookup.  The tokenizer's own pattern cuts new pieces further, so ``word`` and
-``Word,`` can share what is known, and only new parts are encoded, all of a text
-together.  Texts with runs of white space are encoded in one go instead, since
-there the cuts depend on the neighbours.  All ways give the same ids.
+"""Token ids of whole texts, encoded part by part through a bounded cache.
+
+Byte-pair tokenizers cut a text by a pattern before they merge anything, and
+merge each part on its own.  A text is therefore cut by the tokenizer's own
+pattern, and a part met before costs one dictionary lookup.  Letters and digits
+that not every version of Unicode knows as such could be cut differently.  A text
+that holds some is cut at single blanks and line breaks instead, which always
+part words, or encoded in one go if it has runs of white space.  All ways give
+the same ids.
 """
 
 from __future__ import annotations
@@ -15,21 +15,22 @@ import functools
 import json
 import os
 import re
+import unicodedata
 from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
-import regex
 from tokenizers import Tokenizer
 
-# Pieces a cache holds before it starts anew; about 70 MB.
-CACHED_PIECES = 400_000
-# Longer pieces are encoded with their text, so that none can fill the memory.
+# Parts a cache holds before the older half of them is dropped; about 100 MB.
+CACHED_PARTS = 500_000
+# Longer parts are encoded each time, so that none can fill the memory.
 LONGEST_CACHED = 200
-# White space other than blanks and line breaks.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
-_RUNS = ("  ", " \n", "\n ", "\n\n")
-# Texts that tokenizers turn into one id of their own between two pieces.
-_SEPARATORS = ("\n", " \x01 ")
+# White space other than single blanks and line breaks between other characters.
+_OTHER_SPACE = re.compile(r"[^\S \n]|[ \n][ \n]")
+_PIECE = re.compile(r" ?[^ \n]+|[ \n]")
+# Control characters that only some patterns take for white space.
+_SPACE_TO_SOME = (0x1C, 0x1D, 0x1E, 0x1F, 0x85)
 # Where byte-level tokenizers cut if their file names no pattern.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -43,17 +44,92 @@ def _steps(part: dict | None, group: str) -> list[dict]:
     return [] if part is None else part.get(group, [part])
 
 
-def _cutter(tokenizer: Tokenizer) -> regex.Pattern | None:
+def _ranges(numbers: Iterable[int]) -> str:
+    """Ascending code points as the inside of a character class."""
+    runs: list[list[int]] = []
+    for n in numbers:
+        if runs and runs[-1][1] == n - 1:
+            runs[-1][1] = n
+        else:
+            runs.append([n, n])
+    return "".join(f"\\u{a:04x}-\\u{b:04x}" for a, b in runs)
+
+
+def _compiled(pattern: str) -> re.Pattern | None:
+    """A pattern with the classes of letters and numbers written out, or None if it has others."""
+    for kind in "LN":
+        name, members = rf"\p{{{kind}}}", _ranges(n for n in range(0x10000) if unicodedata.category(chr(n))[0] == kind)
+        pattern = re.sub(r"\[(?:\\.|[^\]\\])*\]", lambda found: found[0].replace(name, members), pattern).replace(name, f"[{members}]")
+    try:
+        return re.compile(pattern)
+    except re.error:
+        return None
+
+
+def _cutter(settings: dict) -> re.Pattern | None:
     """The pattern whose matches the tokenizer encodes one by one, or None if it cuts in another way."""
-    steps = _steps(json.loads(tokenizer.to_str())["pre_tokenizer"], "pretokenizers")
-    if len(steps) == 1 and steps[0]["type"] == "ByteLevel" and steps[0]["use_regex"] and not steps[0]["add_prefix_space"]:
-        return regex.compile(_BYTE_LEVEL)
-    if len(steps) == 2 and steps[0]["type"] == "Split" and steps[1]["type"] == "ByteLevel" and not steps[1]["use_regex"]:
+    for step in _steps(settings["normalizer"], "normalizers"):
+        if step["type"] not in ("NFC", "Lowercase") and (step["type"], step.get("pattern"), step.get("content")) != ("Replace", {"Regex": r"\s+"}, " "):
+            return None
+    steps = _steps(settings["pre_tokenizer"], "pretokenizers")
+    if not steps or steps[-1]["type"] != "ByteLevel" or steps[-1]["add_prefix_space"]:
+        return None
+    if len(steps) == 1 and steps[0]["use_regex"] and not settings["normalizer"]:
+        return _compiled(_BYTE_LEVEL)
+    if len(steps) == 2 and steps[0]["type"] == "Split" and not steps[1]["use_regex"]:
         if steps[0]["behavior"] == "Removed" and steps[0]["invert"] and "Regex" in steps[0]["pattern"]:
-            return regex.compile(steps[0]["pattern"]["Regex"])
+            return _compiled(steps[0]["pattern"]["Regex"])
     return None
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level tokenizers write for each byte."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(others)}
+
+
+@functools.cache
+def _unsure(normalized: bool) -> re.Pattern:
+    """Finds characters that Unicode versions class, or with ``normalized`` compose or lower-case, differently."""
+    old = unicodedata.ucd_3_2_0
+
+    def kind(category: str) -> str:
+        return category[0] if category[0] in "LNZ" else ""
+
+    def sure(c: str) -> bool:
+        now = unicodedata.category(c)
+        return now not in ("Cn", "Cs") and kind(now) == kind(old.category(c))
+
+    def plain(c: str) -> bool:
+        parts = unicodedata.category(c)[0] == "M" or "ᄀ" <= c <= "ᇿ" or unicodedata.normalize("NFC", c) != c
+        return not parts and c != "Σ" and (c.lower() == c or (len(c.lower()) == 1 and sure(c.lower())))
+
+    found = _ranges(n for n in range(0x10000) if n in _SPACE_TO_SOME or not sure(chr(n)) or (normalized and not plain(chr(n))))
+    # Beyond these, only emoji are sure.
+    return re.compile(f"[{found}\U00010000-\U0001f1ff\U0001fb00-\U0010ffff]")
+
+
+class _Cache(dict):
+    """Ids by text; new ones are made by ``encode``, and those not asked for lately are dropped."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._encode, self._older = encode, {}
+
+    def __missing__(self, text: str) -> bytes:
+        ids = self._older.get(text)
+        if ids is None:
+            ids = self._encode(text)
+            if len(text) > LONGEST_CACHED:
+                return ids
+        if len(self) >= CACHED_PARTS // 2:
+            self._older = self.copy()
+            self.clear()
+        self[text] = ids
+        return ids
+
+
 class TextEncoder:
     """Encodes texts with one tokenizer file; ids come as little-endian 32-bit integers.
 
@@ -64,76 +140,35 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._merge = self._tokenizer.model.tokenize
-        self._cut = _cutter(self._tokenizer)
-        normalizer = json.loads(self._tokenizer.to_str())["normalizer"]
-        self._lowers = any(step["type"] == "Lowercase" for step in _steps(normalizer, "normalizers"))
-        self._first: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
-        self._break = self._whole("\n").tobytes()
-        self._separator, self._separator_id = next(
-            (s, int(self._whole(s)[0])) for s in _SEPARATORS if len(self._whole(s)) == 1
-        )
+        self._merge, self._letters = self._tokenizer.model.tokenize, _byte_letters()
+        settings = json.loads(self._tokenizer.to_str())
+        self._cut = _cutter(settings)
+        self._unsure = _unsure(bool(settings["normalizer"]))
+        self._lowers = any(step["type"] == "Lowercase" for step in _steps(settings["normalizer"], "normalizers"))
+        self._parts, self._pieces = _Cache(self._merged), _Cache(self._piece)
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
-    def _cuts(self, piece: str) -> list[str]:
-        """The parts of a piece.  Only printable ASCII is cut, as Unicode versions can differ."""
-        if self._cut is None or not (piece.isascii() and piece.isprintable()):
-            return [piece]
-        return self._cut.findall(piece.lower() if self._lowers else piece)
-
-    def _learn(self, pieces: dict[str, str], found: dict[str, bytes]) -> None:
-        """Add the ids of new pieces to ``found``, under the name that each has there."""
-        if len(self._parts) > CACHED_PIECES:
-            self._parts.clear()
-        known, cuts = self._parts, {name: self._cuts(piece) for name, piece in pieces.items()}
-        others = []
-        for part in set().union(*cuts.values()).difference(known):
-            if self._cut is None or not (part.isascii() and part.isprintable()):
-                others.append(part)
-            else:  # byte-level tokenizers write a blank as this letter and leave other ASCII marks as they are
-                known[part] = array("I", [t.id for t in self._merge(part.replace(" ", "\u0120"))]).tobytes()
-        if others:
-            self._learn_together(others)
-        found.update((name, b"".join([known[p] for p in parts])) for name, parts in cuts.items())
-
-    def _learn_together(self, parts: list[str]) -> None:
-        """Encode new parts in one call."""
-        ids = self._whole(self._separator.join(parts))
-        ends = np.flatnonzero(ids == self._separator_id)
-        if len(ends) != len(parts) - 1:  # a part holds the separator
-            self._parts.update((p, self._whole(p).tobytes()) for p in parts)
-            return
-        packed, start = ids.tobytes(), 0
-        for part, end in zip(parts, [*(ends * 4).tolist(), len(packed)]):
-            self._parts[part] = packed[start:end]
-            start = end + 4
+    def _merged(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(self._letters)
+        return array("I", [token.id for token in self._merge(letters)]).tobytes()
+
+    def _by_parts(self, text: str) -> bytes:
+        return b"".join(map(self._parts.__getitem__, self._cut.findall(text.lower() if self._lowers else text)))
+
+    def _piece(self, piece: str) -> bytes:
+        return self._whole(piece).tobytes() if self._cut is None or self._unsure.search(piece) else self._by_parts(piece)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text, four bytes each; a null text has none."""
         if not text:
             return b""
-        if any(run in text for run in _RUNS) or _OTHER_SPACE.search(text):
-            return self._whole(text).tobytes()
-        lines = [line.split(" ") for line in text.split("\n")]
-        words = set().union(*lines)
-        if max(map(len, words)) > LONGEST_CACHED:
+        if self._cut and not self._unsure.search(text):
+            return self._by_parts(text)
+        if _OTHER_SPACE.search(text):
             return self._whole(text).tobytes()
-        later, first = self._later, self._first
-        if new := words.difference(later):
-            if len(later) > CACHED_PIECES:
-                later.clear()
-                new = words
-            self._learn({word: f" {word}" for word in new}, later)
-        if new := {line[0] for line in lines}.difference(first):
-            if len(first) > CACHED_PIECES // 4:
-                first.clear()
-                new = {line[0] for line in lines}
-            self._learn({word: word for word in new}, first)
-        return self._break.join([first[line[0]] + b"".join([later[word] for word in line[1:]]) for line in lines])
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text)))
 
 
 @functools.lru_cache(maxsize=2)

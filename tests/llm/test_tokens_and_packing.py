@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from stationrank.llm import packing, sequence_files
 from stationrank.llm.storage import new_folder
-from stationrank.llm.token_ids import text_encoder, tokenizer_path
+from stationrank.llm.token_ids import TextEncoder, text_encoder, tokenizer_path
 from tests.llm.rows import ODD, documents, prose
 
 FILES = ("byte_bpe_50k.json", "word_bpe_49k.json")
@@ -26,6 +26,17 @@ def test_pieces_give_the_ids_of_the_whole_text(name, text):
     assert encoder.encode(text) == encoder._whole(text).tobytes()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_each_part_of_a_text_is_merged_once(name):
+    encoder, merged = TextEncoder(tokenizer_path(name)), []
+    merge = encoder._merge
+    encoder._merge = lambda part: merged.append(part) or merge(part)
+    # Words made up for the test, each with different marks around it.
+    texts = [f"Größe {mark}étéolan{mark}  Größe\n\nétéolan étéolan" for mark in ".,;!?"]
+    assert [encoder.encode(text) for text in texts] == [encoder._whole(text).tobytes() for text in texts]
+    assert merged and len(merged) == len(set(merged))
+
+
 @settings(max_examples=60, deadline=None)
 @given(counts=st.dictionaries(st.integers(1, 100), st.integers(1, 40), max_size=30), groups=st.integers(1, 20))
 def test_plan_places_each_piece_once(counts, groups):
