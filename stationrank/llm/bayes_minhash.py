@@ -9,7 +9,8 @@ chosen miss probability is dropped.  The pairs that survive all batches are
 compared by their full sets, so every link is exact.
 
 Texts with equal sets count as one.  In a band that many texts share, each is
-first compared with one of them, and then only texts of different groups are.
+first compared with one of them, and then only texts of different groups are:
+in pairs where few texts share the band, and in arrays where it is crowded.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationrank.llm.components import components
+from stationrank.llm.crowds import FEW, crowd_pairs, outlines
 from stationrank.llm.jaccard_join import shingles
 from stationrank.llm.storage import stored
 
@@ -123,12 +125,17 @@ def still_likely(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
     return joined.mapInArrow(compare, "a binary, b binary")
 
 
+def texts_of(nodes: DataFrame, heads: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node`` and a text of each of the ``nodes``."""
+    wanted = heads.join(nodes, "node", "left_semi").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    texts = _texts(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
+    return texts.select("node", "text").dropDuplicates(["node"])
+
+
 def linked(pairs: DataFrame, heads: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     nodes = pairs.select("a").union(pairs.select("b")).distinct().toDF("node")
-    wanted = heads.join(nodes, "node", "left_semi").select("node", F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    texts = _texts(docs).join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_key")))
-    texts = texts.select("node", "text").dropDuplicates(["node"])
+    texts = texts_of(nodes, heads, docs)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, kept = None, np.zeros(0, np.uint64)
@@ -155,12 +162,18 @@ def with_first(members: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("first.node").alias("a"), F.col("node").alias("b")).distinct()
 
 
-def between_groups(members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but no group yet; the largest group of a band is not compared with itself."""
+def of_several_groups(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of bands in which groups meet, with the band's largest group and its number of texts."""
     members = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     sizes = members.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups"))
-    mixed = stored(members.join(largest.where("groups > 1").select("band", F.col("top.component").alias("largest")), "band"), "mixed")
+    largest = sizes.groupBy("band").agg(
+        F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("texts")
+    )
+    return members.join(largest.where("groups > 1").select("band", F.col("top.component").alias("largest"), "texts"), "band")
+
+
+def between_groups(mixed: DataFrame, percent: int) -> DataFrame:
+    """Pairs that share a band but no group yet; the largest group of a band is not compared with itself."""
     a, b = mixed.where("component != largest").alias("a"), mixed.alias("b")
     return (
         a.join(b, "band")
@@ -193,7 +206,11 @@ def group_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
     links = confirmed(with_first(members, percent))
     found = stored(components(links), "groups")
-    more = confirmed(between_groups(members, found, percent))
+    mixed = stored(of_several_groups(members, found), "mixed")
+    crowded = mixed.where(F.col("texts") > FEW).withColumnRenamed("band", "place")
+    sides = outlines(texts_of(crowded.select("node").distinct(), heads, docs), shingles, width)
+    pairs = between_groups(mixed.where(F.col("texts") <= FEW), percent).unionByName(crowd_pairs(crowded, sides, percent))
+    more = confirmed(pairs.distinct())
     if not more.isEmpty():
         found = stored(components(links.unionByName(more)), "groups")
 
