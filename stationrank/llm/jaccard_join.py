@@ -8,7 +8,8 @@ further, independent orders before the texts themselves are compared.
 Texts with the same set count as one, by their smallest ``doc_id``.  Large groups
 of near copies are not compared pair by pair: the members of a prefix n-gram are
 first compared with one of them, and then only pairs between groups that are not
-linked yet.  This finds the same groups as comparing all pairs.
+linked yet, in arrays where many texts share the n-gram.  This finds the same
+groups as comparing all pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationrank.llm.components import components
+from stationrank.llm.crowds import FEW, crowd_pairs, outlines
 from stationrank.llm.storage import stored
 
 # Words of an n-gram and the similarity, in hundredths, of linked documents.
@@ -175,8 +177,11 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     links = stored(verified(pairs, heads, texts, width, percent), "links")
     found = stored(components(links), "components")
 
-    pairs = between_groups(tokens, found, percent)
-    more = stored(verified(pairs, heads, texts, width, percent), "links")
+    mixed = stored(of_several_groups(tokens, found), "mixed")
+    crowded = mixed.where(F.col("texts") > FEW).select(F.col("token").alias("place"), "texts", F.col("doc_id").alias("node"), "component")
+    sides = outlines(texts.withColumnRenamed("doc_id", "node").join(crowded.select("node").distinct(), "node", "left_semi"), shingles, width)
+    pairs = between_groups(mixed.where(F.col("texts") <= FEW), percent).unionByName(crowd_pairs(crowded, sides, percent))
+    more = stored(verified(pairs.distinct(), heads, texts, width, percent), "links")
     if not more.isEmpty():
         found = stored(components(links.unionByName(more)), "components")
 
@@ -188,16 +193,22 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     )
 
 
-def between_groups(tokens: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def of_several_groups(tokens: DataFrame, found: DataFrame) -> DataFrame:
+    """The rows of prefix n-grams at which groups meet, with the largest group and the number of texts."""
+    labelled = tokens.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    sizes = labelled.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
+    largest = sizes.groupBy("token").agg(
+        F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups"), F.sum("size").alias("texts")
+    )
+    return labelled.join(largest.where("groups > 1").select("token", F.col("top.component").alias("largest"), "texts"), "token")
+
+
+def between_groups(mixed: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs that share a prefix n-gram but no group yet.
 
     Of the groups that meet at an n-gram, the largest is not compared with itself:
     each pair has a member of another one.
     """
-    labelled = tokens.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = labelled.groupBy("token", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = sizes.groupBy("token").agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
-    mixed = stored(labelled.join(largest.select("token", F.col("top.component").alias("largest")), "token"), "mixed")
     a, b = mixed.where("component != largest").alias("a"), mixed.alias("b")
     return (
         a.join(b, "token")

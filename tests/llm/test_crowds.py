@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from stationrank.llm import bayes_minhash, crowds
+from stationrank.llm import bayes_minhash, crowds, jaccard_join
 from stationrank.llm.jaccard_join import shingles
 from tests.llm.rows import documents, prose
 
@@ -36,7 +36,7 @@ def test_pairs_of_a_place_hold_all_similar_ones(spark, monkeypatch, piece):
     assert similar <= pairs and len(found) == len(pairs) and 0 < len(similar) and len(pairs) < 1.2 * len(similar) + 5
 
 
-@pytest.mark.parametrize(("module", "step", "group"), [(bayes_minhash, "linked", "group_near_copies")])
+@pytest.mark.parametrize(("module", "step", "group"), [(bayes_minhash, "linked", "group_near_copies"), (jaccard_join, "verified", "link_documents")])
 def test_texts_just_below_the_limit_are_not_compared_pair_by_pair(spark, monkeypatch, module, step, group):
     compared, compare = [], getattr(module, step)
 
